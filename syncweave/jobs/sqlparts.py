@@ -40,8 +40,9 @@ def int_key(col: str) -> str:
     return f"CASE WHEN regexp_full_match(trim({col}), '[0-9]+') THEN TRY_CAST(trim({col}) AS BIGINT) END"
 
 
-def lookup_ctes(since: str = SINCE, visible_until: str | None = None) -> str:
+def lookup_ctes(since: str = SINCE, visible_until: str | None = None, since_domain: str | None = None) -> str:
     """CTEs ``lk`` (the lookup), ``staged`` and ``dedup`` (one row per model, id)."""
+    since_domain = since_domain or since
     return f"""
 acc AS ({current('crm_account', visible_until)}),
 dom AS ({current('crm_domain', visible_until)}),
@@ -49,7 +50,7 @@ lk AS (
   SELECT external_id__c AS id, Id AS salesforce_id, 'organisation' AS model, LastModifiedDate AS lastmodifieddate
   FROM acc WHERE LastModifiedDate > {since}
   UNION ALL
-  SELECT external_id__c, Id, 'domain', LastModifiedDate FROM dom WHERE LastModifiedDate > {since}
+  SELECT external_id__c, Id, 'domain', LastModifiedDate FROM dom WHERE LastModifiedDate > {since_domain}
 ),
 staged AS (
   SELECT * FROM lk
@@ -68,16 +69,18 @@ typed AS (
 )"""
 
 
-def winners_ctes(table: str, since: str = SINCE) -> str:
-    """CTEs ``chg`` (change rows with key_value) and ``win`` (one per key)."""
+def winners_ctes(table: str, since: str = SINCE, visible_until: str | None = None, prefix: str = "") -> str:
+    """CTEs ``chg`` (change rows with key_value) and ``win`` (one per key),
+    their names prefixed with ``prefix``."""
+    p = prefix
     return f"""
-cur AS ({current(table)}),
-chg AS (
+{p}cur AS ({current(table, visible_until)}),
+{p}chg AS (
   SELECT Id AS salesforce_id, external_id__c AS id, LastModifiedDate AS lastmodifieddate,
          {int_key('external_id__c')} AS key_value
-  FROM cur WHERE LastModifiedDate > {since}
+  FROM {p}cur WHERE LastModifiedDate > {since}
 ),
-win AS (
-  SELECT key_value, salesforce_id, lastmodifieddate FROM chg WHERE key_value IS NOT NULL
+{p}win AS (
+  SELECT key_value, salesforce_id, lastmodifieddate FROM {p}chg WHERE key_value IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY key_value ORDER BY lastmodifieddate DESC, salesforce_id DESC) = 1
 )"""
