@@ -220,3 +220,50 @@ SELECT 'xref', (SELECT count(*) FROM app_xref), (SELECT count(*) FROM app_xref)
 
 APPLY_CHANGES_SQL = _apply_sql(q.SINCE, q.SINCE, None)
 SCHEDULED_SYNC_SQL = _apply_sql(_CK_ORG, _CK_DOM, q.NOW)
+
+
+def backfill_windows(
+    spark: SparkSession,
+    folder: str,
+    step_days: float = 30,
+    now: dt.datetime | str = DEFAULT_NOW,
+    store_root: str | None = None,
+) -> DataFrame:
+    """Catch up from the full-refresh point in consecutive (since, until]
+    windows of ``step_days``, each committed with its checkpoint; the final
+    lookup value per (model, id) and the window it came from."""
+    from syncweave.plans.backfill import backfill
+
+    ctx = sync_context(spark, folder, store_root)
+    return backfill(ctx, FULL_REFRESH_SINCE, dt.timedelta(days=step_days), as_utc(now))
+
+
+def _backfill_sql(step_days: int = 30, now: dt.datetime = DEFAULT_NOW) -> str:
+    from syncweave.plans.backfill import windows
+
+    n = len(windows(FULL_REFRESH_SINCE, dt.timedelta(days=step_days), now))
+    t0 = q.ts("2023-01-01 00:00:01+00")
+    end = q.ts(now.strftime("%Y-%m-%d %H:%M:%S+00"))
+    return f"""
+WITH
+w AS (
+  SELECT k, {t0} + k * INTERVAL {step_days} DAY AS lo, least({t0} + (k + 1) * INTERVAL {step_days} DAY, {end}) AS hi
+  FROM range(0, {n}) t(k)
+),
+av AS (SELECT a.*, w.k, w.lo, w.hi FROM crm_account a JOIN w ON a.SystemModstamp <= w.hi),
+dv AS (SELECT d.*, w.k, w.lo, w.hi FROM crm_domain d JOIN w ON d.SystemModstamp <= w.hi),
+ac AS (SELECT * FROM av QUALIFY row_number() OVER (PARTITION BY Id, k ORDER BY {q.ACCOUNT_ORDER}) = 1),
+dc AS (SELECT * FROM dv QUALIFY row_number() OVER (PARTITION BY Id, k ORDER BY {q.DOMAIN_ORDER}) = 1),
+ext AS (
+  SELECT 'organisation' AS model, external_id__c AS id, Id AS salesforce_id, LastModifiedDate AS lmd, hi
+  FROM ac WHERE LastModifiedDate > lo AND LastModifiedDate <= hi
+  UNION ALL
+  SELECT 'domain', external_id__c, Id, LastModifiedDate, hi FROM dc WHERE LastModifiedDate > lo AND LastModifiedDate <= hi
+)
+SELECT model, id, salesforce_id, {q.utc('lmd')} AS lastmodifieddate, {q.utc('hi')} AS window_end
+FROM ext WHERE id IS NOT NULL AND id <> ''
+QUALIFY row_number() OVER (PARTITION BY model, id ORDER BY hi DESC, lmd DESC, salesforce_id DESC) = 1
+"""
+
+
+BACKFILL_WINDOWS_SQL = _backfill_sql()
