@@ -15,6 +15,7 @@ from syncweave.jobs.params import as_utc
 from syncweave.operators import lookup as lk
 from syncweave.operators import merge as mg
 from syncweave.session import ensure_utc, new_workspace
+from syncweave.sources.local import local_rows
 from syncweave.sources.store import RunStore
 from syncweave.sources.tables import read_table
 from syncweave.spec import APP_XREF_SCHEMA, DOMAIN, FULL_REFRESH_SINCE, ORGANISATION
@@ -117,7 +118,7 @@ def streaming_sync(
     view = store.read_table("xref", XREF_VIEW_SCHEMA)
     if view is None:
         return mg.xref_upsert(
-            lk.resolve_content_type(spark.createDataFrame([], LOOKUP_STATE_SCHEMA), read_table(spark, folder, "app_content_type")).where("type_found"),
+            lk.resolve_content_type(local_rows(spark, [], LOOKUP_STATE_SCHEMA), read_table(spark, folder, "app_content_type")).where("type_found"),
             read_table(spark, folder, "app_xref"),
         )
     return view

@@ -1,11 +1,18 @@
 """Catching up a backlog in consecutive (since, until] windows.
 
-Each window is one run: it sees only rows visible at its end, extracts the
-records whose current image was modified inside it, folds their lookup rows
-into the backfill state (a later window replaces an earlier one's row for
-the same (model, id)), and commits the new state together with the window's
-checkpoint.  A stopped backfill therefore resumes at the first window whose
-checkpoint was not committed, and no window is applied twice.
+Window k sees only rows visible at its end and extracts the records whose
+current image among them was modified inside it.  Because images are ranked
+by modification time first, that image is always one modified *and* made
+visible inside window k, and it outranks every image visible earlier.  So the
+extraction of every window is one aggregate over the export: tag each image
+with the window of its modification and the window of its visibility, keep
+images where the two agree, and take the top image per (Id, window).
+
+Each window's lookup rows land in their own partition; the window is applied
+when its commit marker (which carries its checkpoint) is written, in window
+order.  A stopped backfill resumes at the first window without a marker, and
+the backfill state - the latest window's row per (model, id) - is read from
+committed windows only.
 """
 
 from __future__ import annotations
@@ -18,20 +25,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from syncweave.functions.keys import has_text_key
-from syncweave.operators.current import current_images
+from syncweave.operators.current import image_order
 from syncweave.plans.runs import RunInterrupted, SyncContext
-from syncweave.sources.store import CHECKPOINT_SCHEMA, new_run_id
+from syncweave.sources.local import local_rows
+from syncweave.sources.store import path_exists
 from syncweave.sources.tables import read_table
 from syncweave.spec import LIVE_SPECS
 
-STATE_TABLE = "backfill_lookup"
-STATE_SCHEMA = T.StructType(
+DELTA_SCHEMA = T.StructType(
     [
         T.StructField("model", T.StringType()),
         T.StructField("id", T.StringType()),
         T.StructField("salesforce_id", T.StringType()),
         T.StructField("lastmodifieddate", T.TimestampType()),
         T.StructField("window_end", T.TimestampType()),
+        T.StructField("window", T.IntegerType()),
     ]
 )
 
@@ -46,30 +54,55 @@ def windows(start: dt.datetime, step: dt.timedelta, end: dt.datetime) -> list[tu
     return out
 
 
-def window_lookup(ctx: SyncContext, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
-    """Lookup rows of one window, one per (model, id): the greatest
-    lastmodifieddate, then salesforce_id, among records changed in (lo, hi]
-    as seen at ``hi``."""
+def _micros(t: dt.datetime) -> int:
+    return round((t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
+
+
+def _window_of(ts_col: str, start_us: int, step_us: int) -> F.Column:
+    """Index of the (lo, hi] window holding a time after ``start``: exact integer arithmetic."""
+    return F.expr(f"CAST((unix_micros({ts_col}) - {start_us} + {step_us} - 1) div {step_us} - 1 AS INT)")
+
+
+def extracted_by_window(ctx: SyncContext, start: dt.datetime, step: dt.timedelta, end: dt.datetime) -> DataFrame:
+    """Lookup rows of every window, one per (model, id, window): the greatest
+    lastmodifieddate, then salesforce_id, among the records the window extracts."""
+    start_us, step_us, end_us = _micros(start), _micros(start + step) - _micros(start), _micros(end)
     parts = []
     for spec in LIVE_SPECS:
-        cur = current_images(
-            read_table(ctx.spark, ctx.folder, spec.source_table), spec, visible_until=hi, changed_since=lo, changed_until=hi
+        rows = read_table(ctx.spark, ctx.folder, spec.source_table).where(
+            (F.col(spec.modified_col) > F.lit(start)) & (F.col(spec.visible_col) <= F.lit(end))
+        )
+        tagged = rows.withColumn("window", _window_of(spec.modified_col, start_us, step_us)).where(
+            F.col("window") == _window_of(spec.visible_col, start_us, step_us)
         )
+        order = image_order([c for c in rows.columns], spec)
+        top = tagged.groupBy("Id", "window").agg(F.max(F.struct(*order)).alias("_img"))
         parts.append(
-            cur.select(
+            top.select(
                 F.lit(spec.model).alias("model"),
-                F.col("external_id__c").alias("id"),
+                F.col("_img.external_id__c").alias("id"),
                 F.col("Id").alias("salesforce_id"),
-                F.col("LastModifiedDate").alias("lastmodifieddate"),
+                F.col(f"_img.{spec.modified_col}").alias("lastmodifieddate"),
+                "window",
             )
         )
     rows = reduce(DataFrame.unionByName, parts).where(has_text_key("id"))
     best = F.max(F.struct("lastmodifieddate", "salesforce_id")).alias("_b")
-    return rows.groupBy("model", "id").agg(best).select(
-        "model", "id", "_b.salesforce_id", "_b.lastmodifieddate", F.lit(hi).alias("window_end")
+    hi_us = F.least(F.lit(start_us) + (F.col("window") + 1) * F.lit(step_us), F.lit(end_us))
+    return rows.groupBy("model", "id", "window").agg(best).select(
+        "model",
+        "id",
+        F.col("_b.salesforce_id").alias("salesforce_id"),
+        F.col("_b.lastmodifieddate").alias("lastmodifieddate"),
+        F.timestamp_micros(hi_us).alias("window_end"),
+        "window",
     )
 
 
+def _run_id(k: int) -> str:
+    return f"backfill-window-{k:06d}"
+
+
 def backfill(
     ctx: SyncContext,
     start: dt.datetime,
@@ -77,33 +110,45 @@ def backfill(
     end: dt.datetime,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Apply every uncommitted window in order; return the final state.
+    """Apply every uncommitted window in order; return the backfill state.
 
-    ``stop_after`` stops (as a failure would) after that many windows have
+    ``stop_after`` stops (as a failure would) once that many windows have
     been committed in this call.
     """
     spark, store = ctx.spark, ctx.store
-    saved = store.read_checkpoint()
-    done = None
-    if saved is not None:
-        row = saved.where(F.col("entity") == "backfill").first()
-        done = row["last_checked"].replace(tzinfo=dt.timezone.utc) if row else None
+    wins = windows(start, step, end)
+    todo = [k for k in range(len(wins)) if not store.is_committed(_run_id(k))]
+    deltas = f"{store.root}/tables/backfill_delta"
+    if todo:
+        rows = extracted_by_window(ctx, start, step, end).where(F.col("window").isin(*todo))
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("window")
+            .parquet(deltas)
+        )
     applied = 0
-    for lo, hi in windows(start, step, end):
-        if done is not None and hi <= done:
-            continue
-        run_id = new_run_id()
-        fresh = window_lookup(ctx, lo, hi)
-        prev = store.read_table(STATE_TABLE, STATE_SCHEMA)
-        if prev is None:
-            state = fresh
-        else:
-            state = prev.join(fresh.select("model", "id"), ["model", "id"], "left_anti").unionByName(fresh)
-        store.write_table(STATE_TABLE, run_id, state)
-        store.write_checkpoint(run_id, spark.createDataFrame([("backfill", hi)], CHECKPOINT_SCHEMA))
-        store.commit(run_id, [STATE_TABLE, "checkpoint"], kind="backfill")
+    for k in todo:
+        store.commit(_run_id(k), ["backfill_delta"], kind="backfill", checkpoint=wins[k][1].isoformat(), window=str(k))
         applied += 1
-        if stop_after is not None and applied >= stop_after:
-            raise RunInterrupted(f"stopped after window ending {hi.isoformat()}")
-    final = store.read_table(STATE_TABLE, STATE_SCHEMA)
-    return final if final is not None else spark.createDataFrame([], STATE_SCHEMA)
+        if stop_after is not None and applied >= stop_after and k != todo[-1]:
+            raise RunInterrupted(f"stopped after window ending {wins[k][1].isoformat()}")
+    return backfill_state(ctx, len(wins))
+
+
+def backfill_state(ctx: SyncContext, n_windows: int) -> DataFrame:
+    """The latest committed window's row per (model, id)."""
+    store = ctx.store
+    done = [k for k in range(n_windows) if store.is_committed(_run_id(k))]
+    deltas = f"{store.root}/tables/backfill_delta"
+    if not done or not path_exists(ctx.spark, deltas):
+        return local_rows(ctx.spark, [], DELTA_SCHEMA).drop("window")
+    rows = ctx.spark.read.schema(DELTA_SCHEMA).parquet(deltas).where(F.col("window").isin(*done))
+    best = F.max(F.struct("window_end", "lastmodifieddate", "salesforce_id")).alias("_b")
+    return rows.groupBy("model", "id").agg(best).select(
+        "model",
+        "id",
+        F.col("_b.salesforce_id").alias("salesforce_id"),
+        F.col("_b.lastmodifieddate").alias("lastmodifieddate"),
+        F.col("_b.window_end").alias("window_end"),
+    )

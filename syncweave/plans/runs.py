@@ -27,6 +27,7 @@ from syncweave.operators import merge as mg
 from syncweave.operators import relations as rel
 from syncweave.plans.changes import change_set, current
 from syncweave.sources.files import list_files, read_csv, write_csv
+from syncweave.sources.local import local_rows
 from syncweave.sources.store import CHECKPOINT_SCHEMA, RunStatsStore, RunStore, new_run_id
 from syncweave.sources.tables import read_table
 from syncweave.spec import (
@@ -70,6 +71,9 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
+_COUNT_SCHEMA = T.StructType([T.StructField("entity", T.StringType()), T.StructField("records", T.LongType())])
+
+
 class RunInterrupted(RuntimeError):
     """Raised by a test hook to stop a run before its commit marker."""
 
@@ -173,11 +177,12 @@ def extract(
     counts_df = audit.run_counts(landed, epoch_text(F.lit(now)))
     counts = {r["entity"]: int(r["records"]) for r in counts_df.collect()}
     ctx.stats.write(
-        spark.createDataFrame(
-            [(e, n) for e, n in counts.items()], "entity string, records bigint"
-        ).withColumn("as_at_datetime", epoch_text(F.lit(now)))
+        local_rows(spark, [(e, n) for e, n in counts.items()], _COUNT_SCHEMA).withColumn(
+            "as_at_datetime", epoch_text(F.lit(now))
+        )
     )
-    spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(
+    manifest_rows = [tuple(m[f.name] for f in MANIFEST_SCHEMA.fields) for m in manifest]
+    local_rows(spark, manifest_rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(
         store.landing_path(run_id, "manifest")
     )
     return ExtractRun(run_id, now, dict(since), manifest, lookup_path, counts)
@@ -188,7 +193,7 @@ def extract_summary(spark: SparkSession, run: ExtractRun, specs: tuple[EntitySpe
         (s.entity, s.model, run.since[s.entity], run.now, run.counts[s.entity], run.now)
         for s in specs
     ]
-    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+    return local_rows(spark, rows, SUMMARY_SCHEMA)
 
 
 def next_checkpoints(ctx: SyncContext, run: ExtractRun, extracted: tuple[str, ...]) -> DataFrame:
@@ -199,7 +204,7 @@ def next_checkpoints(ctx: SyncContext, run: ExtractRun, extracted: tuple[str, ..
 
 def commit_extract(ctx: SyncContext, run: ExtractRun, extracted: tuple[str, ...]) -> None:
     """Save the advanced checkpoint and commit an extract-only run."""
-    ctx.store.write_checkpoint(run.run_id, next_checkpoints(ctx, run, extracted).checkpoint(eager=True))
+    ctx.store.write_checkpoint(run.run_id, next_checkpoints(ctx, run, extracted))
     ctx.store.commit(run.run_id, ["checkpoint"], kind="extract")
 
 
@@ -252,7 +257,8 @@ def apply(
     for item in run.manifest:
         spec = SPECS_BY_MODEL[item["model"]]
         changes = read_csv(spark, item["files"], cs.change_set_schema(spec)) if item["files"] else None
-        before = ctx.target(spec.model)
+        seen = Observation(f"{spec.model}_before_{run_id}".replace("-", "_"))
+        before = ctx.target(spec.model).observe(seen, F.count(F.lit(1)).alias("rows"))
         target = mg.null_columns(before, spec.null_fields) if null_out else before
         if changes is None:
             nxt = target.withColumn("matched", F.lit(False))
@@ -263,7 +269,7 @@ def apply(
             ctx, spec.model, run_id, nxt,
             [F.count(F.lit(1)).alias("rows"), F.sum(F.col("matched").cast("long")).alias("updated")],
         )
-        summary.append((spec.model, before.count(), int(m["rows"]), int(m["updated"] or 0), 0))
+        summary.append((spec.model, int(seen.get["rows"]), int(m["rows"]), int(m["updated"] or 0), 0))
         written.append(spec.model)
     # The xref merge from the landed lookup.
     lookup_rows = read_csv(spark, run.lookup_path, LOOKUP_SCHEMA)
@@ -279,7 +285,7 @@ def apply(
         mg.match_existing(typed, xref_before),
     ).coalesce(1).write.mode("overwrite").json(reconcile_path)
     merged = mg.xref_upsert(typed.where(F.col("type_found")), xref_before).checkpoint(eager=True)
-    top = xref_before.agg(F.max("id")).first()[0]
+    top = merged.agg(F.max("id")).first()[0]
     inserted = mg.assign_dense_ids(merged.where(F.col("action") == "insert"), ["content_type_id", "object_id"], int(top or 0))
     nxt_xref = merged.where(F.col("action") != "insert").unionByName(inserted)
     m = _write_observed(
@@ -290,11 +296,14 @@ def apply(
             F.sum((F.col("action") == "insert").cast("long")).alias("inserted"),
         ],
     )
-    summary.append(("xref", xref_before.count(), int(m["rows"]), int(m["updated"] or 0), int(m["inserted"] or 0)))
+    # Each xref row appears once in the merge (the lookup side is unique per
+    # key), so the rows before are the rows that were not inserted.
+    rows, inserted_n = int(m["rows"]), int(m["inserted"] or 0)
+    summary.append(("xref", rows - inserted_n, rows, int(m["updated"] or 0), inserted_n))
     written.append("xref")
     tables = list(written)
     if checkpoint_entities is not None:
-        store.write_checkpoint(run_id, next_checkpoints(ctx, run, checkpoint_entities).checkpoint(eager=True))
+        store.write_checkpoint(run_id, next_checkpoints(ctx, run, checkpoint_entities))
         tables.append("checkpoint")
     if before_commit is not None:
         before_commit()
@@ -303,7 +312,7 @@ def apply(
 
 
 def apply_summary(spark: SparkSession, result: ApplyResult) -> DataFrame:
-    return spark.createDataFrame(result.summary, APPLY_SUMMARY_SCHEMA)
+    return local_rows(spark, result.summary, APPLY_SUMMARY_SCHEMA)
 
 
 def reset_checkpoints(ctx: SyncContext, since: dt.datetime, entities: tuple[str, ...]) -> None:
@@ -313,12 +322,12 @@ def reset_checkpoints(ctx: SyncContext, since: dt.datetime, entities: tuple[str,
     known = {r["entity"] for r in rows.select("entity").collect()}
     extra = [e for e in entities if e not in known]
     if extra:
-        rows = rows.unionByName(ctx.spark.createDataFrame([(e, since) for e in extra], CHECKPOINT_SCHEMA))
+        rows = rows.unionByName(local_rows(ctx.spark, [(e, since) for e in extra], CHECKPOINT_SCHEMA))
     reset = rows.select(
         "entity",
         F.when(F.col("entity").isin(*entities), F.lit(since)).otherwise(F.col("last_checked")).alias("last_checked"),
     )
-    ctx.store.write_checkpoint(run_id, reset.checkpoint(eager=True))
+    ctx.store.write_checkpoint(run_id, reset)
     ctx.store.commit(run_id, ["checkpoint"], kind="reset")
 
 

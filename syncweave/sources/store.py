@@ -12,6 +12,7 @@ assumed.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from syncweave.operators.joins import broadcast_if_small
+from syncweave.sources.local import local_rows
 from syncweave.spec import SYNC_RUN_STATS_SCHEMA, UTC
 
 COMMIT_SCHEMA = T.StructType(
@@ -69,7 +71,7 @@ class RunStore:
         return f"{self.root}/checkpoints/run_id={run_id}"
 
     def commit_path(self, run_id: str) -> str:
-        return f"{self.root}/commits/run_id={run_id}"
+        return f"{self.root}/commits/{run_id}.json"
 
     # writes
     def write_table(self, table: str, run_id: str, df: DataFrame) -> str:
@@ -83,29 +85,69 @@ class RunStore:
         checkpoints.select("entity", F.col("last_checked").cast("timestamp")).write.mode("overwrite").parquet(path)
         return path
 
-    def commit(self, run_id: str, tables: list[str], kind: str = "sync") -> None:
-        """Write the run's commit marker; its outputs become visible at once."""
-        marker = self.spark.createDataFrame(
-            [(run_id, dt.datetime.now(UTC), kind, tables)], COMMIT_SCHEMA
-        )
-        marker.coalesce(1).write.mode("overwrite").json(self.commit_path(run_id))
+    def commit(self, run_id: str, tables: list[str], kind: str = "sync", **extra: str) -> None:
+        """Write the run's commit marker; its outputs become visible at once.
+
+        The marker is a small JSON file written under a temporary name and
+        renamed into place, so readers see it whole or not at all.
+        """
+        body = {
+            "run_id": run_id,
+            "committed_at": dt.datetime.now(UTC).isoformat(),
+            "kind": kind,
+            "tables": list(tables),
+            **extra,
+        }
+        final = self.commit_path(run_id)
+        fs, target = _fs(self.spark, final)
+        jvm = self.spark.sparkContext._jvm
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/_tmp-{uuid.uuid4().hex}")
+        out = fs.create(tmp, True)
+        out.write(bytearray(json.dumps(body).encode("utf-8")))
+        out.close()
+        if not fs.rename(tmp, target):
+            fs.delete(tmp, False)
+            raise RuntimeError(f"could not commit run {run_id}")
 
     # reads
     def is_committed(self, run_id: str) -> bool:
-        return path_exists(self.spark, self.commit_path(run_id) + "/_SUCCESS")
+        return path_exists(self.spark, self.commit_path(run_id))
+
+    def commit_records(self) -> list[dict]:
+        """Every commit marker (one small JSON file per committed run)."""
+        fs, folder = _fs(self.spark, f"{self.root}/commits")
+        if not fs.exists(folder):
+            return []
+        records = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if not name.endswith(".json") or name.startswith("_"):
+                continue
+            stream = fs.open(status.getPath())
+            try:
+                data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+            finally:
+                stream.close()
+            records.append(json.loads(data.decode("utf-8")))
+        return records
 
     def commits(self) -> DataFrame:
-        if not path_exists(self.spark, f"{self.root}/commits"):
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits/*/part-*")
+        rows = [
+            (r["run_id"], dt.datetime.fromisoformat(r["committed_at"]), r["kind"], r["tables"])
+            for r in self.commit_records()
+        ]
+        return local_rows(self.spark, rows, COMMIT_SCHEMA)
 
     def latest_run(self, table: str | None = None) -> str | None:
         """The newest committed run (that wrote ``table``, if given)."""
-        commits = self.commits()
-        if table is not None:
-            commits = commits.where(F.array_contains("tables", table))
-        row = commits.agg(F.max(F.struct("committed_at", "run_id")).alias("m")).first()
-        return None if row is None or row["m"] is None else row["m"]["run_id"]
+        best = None
+        for r in self.commit_records():
+            if table is not None and table not in r["tables"]:
+                continue
+            key = (r["committed_at"], r["run_id"])
+            if best is None or key > best:
+                best = key
+        return None if best is None else best[1]
 
     def read_table(self, table: str, schema: T.StructType, run_id: str | None = None) -> DataFrame | None:
         run_id = run_id or self.latest_run(table)
@@ -167,6 +209,6 @@ class RunStatsStore:
     def read(self) -> DataFrame:
         """The history, one row per (entity, as_at_datetime)."""
         if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], SYNC_RUN_STATS_SCHEMA)
+            return local_rows(self.spark, [], SYNC_RUN_STATS_SCHEMA)
         rows = self.spark.read.schema(self._SCHEMA).parquet(self.path)
         return rows.groupBy("entity", "as_at_datetime").agg(F.max("records").alias("records"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from syncweave.sources.files import read_csv, write_csv
+from syncweave.sources.local import local_rows
 from syncweave.sources.store import RunStore
 from syncweave.sources.tables import stream_table
 from syncweave.spec import DOMAIN, ORGANISATION, EntitySpec
@@ -114,7 +115,7 @@ def landed_changes(spark: SparkSession, store: RunStore) -> DataFrame:
     """Every row landed by a committed batch."""
     paths = [store.landing_path(r, "changes") for r in committed_batches(store)]
     if not paths:
-        return spark.createDataFrame([], CHANGE_ROW_SCHEMA)
+        return local_rows(spark, [], CHANGE_ROW_SCHEMA)
     return read_csv(spark, paths, CHANGE_ROW_SCHEMA)
 
 
