@@ -12,7 +12,7 @@ from syncweave.jobs import sqlparts as q
 from syncweave.jobs.params import as_utc
 from syncweave.operators import change_set as cs
 from syncweave.operators import relations as rel
-from syncweave.plans.changes import change_set, current
+from syncweave.plans.changes import change_set, current, lookup
 from syncweave.session import ensure_utc
 from syncweave.spec import DEFAULT_NOW, DOMAIN, FULL_REFRESH_SINCE, ORGANISATION, ORPHAN_ORGANISATION
 
@@ -98,7 +98,7 @@ FROM cur WHERE LastModifiedDate > {q.SINCE}
 
 def _triples(spark: SparkSession, folder: str, **window) -> DataFrame:
     parts = [
-        current(spark, folder, spec, **window).select(
+        current(spark, folder, spec, keep=(), **window).select(
             F.lit(spec.model).alias("model"),
             F.col("Id").alias("salesforce_id"),
             F.col("external_id__c").alias("id"),
@@ -172,7 +172,7 @@ def build_lookup(spark: SparkSession, folder: str, since: dt.datetime | str = FU
     """The id triples of both change sets, duplicates and null keys kept."""
     ensure_utc(spark)
     s = as_utc(since)
-    return cs.build_lookup([change_set(spark, folder, ORGANISATION, s), change_set(spark, folder, DOMAIN, s)])
+    return lookup(spark, folder, s)
 
 
 BUILD_LOOKUP_SQL = f"""
@@ -190,7 +190,8 @@ def attach_parent(spark: SparkSession, folder: str) -> DataFrame:
     """Each current domain with its owning account's Id and current name,
     looked up among all accounts."""
     ensure_utc(spark)
-    return rel.attach_parent(current(spark, folder, DOMAIN), current(spark, folder, ORGANISATION))
+    domains = current(spark, folder, DOMAIN, keep=("Organisation__c",))
+    return rel.attach_parent(domains, current(spark, folder, ORGANISATION, keep=()))
 
 
 ATTACH_PARENT_SQL = f"""
@@ -206,7 +207,9 @@ FROM dom d LEFT JOIN acc a ON a.Id = d.Organisation__c
 def find_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that no current domain references as its organisation."""
     ensure_utc(spark)
-    orphans = rel.find_orphans(current(spark, folder, ORGANISATION), current(spark, folder, DOMAIN))
+    orphans = rel.find_orphans(
+        current(spark, folder, ORGANISATION, keep=()), current(spark, folder, DOMAIN, keep=("Organisation__c",))
+    )
     return orphans.select(
         F.col("Id").alias("salesforce_id"),
         F.col("Name").alias("name"),
@@ -231,8 +234,8 @@ def orphan_change_set(
     change set (model 'orphan', key renamed to object_id)."""
     ensure_utc(spark)
     spec = ORPHAN_ORGANISATION
-    changed = current(spark, folder, spec, since=as_utc(since), now=now)
-    orphans = rel.find_orphans(changed, current(spark, folder, DOMAIN, now=now))
+    changed = current(spark, folder, spec, since=as_utc(since), now=now, keep=())
+    orphans = rel.find_orphans(changed, current(spark, folder, DOMAIN, now=now, keep=("Organisation__c",)))
     return cs.normalise(orphans, spec)
 
 
@@ -250,8 +253,8 @@ FROM acc a WHERE LastModifiedDate > {q.SINCE}
 def domains_without_owner(spark: SparkSession, folder: str) -> DataFrame:
     """Current domains whose organisation reference is empty or names no account."""
     ensure_utc(spark)
-    accounts = current(spark, folder, ORGANISATION).select("Id")
-    found = rel.domains_without_owner(current(spark, folder, DOMAIN), accounts)
+    accounts = current(spark, folder, ORGANISATION, keep=()).select("Id")
+    found = rel.domains_without_owner(current(spark, folder, DOMAIN, keep=("Organisation__c",)), accounts)
     return found.select(
         F.col("Id").alias("salesforce_id"),
         F.col("Name").alias("name"),
@@ -275,7 +278,7 @@ def unkeyed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records the sync cannot key: no external id, or not an integer key."""
     ensure_utc(spark)
     parts = [
-        rel.unkeyed_records(current(spark, folder, spec)).select(
+        rel.unkeyed_records(current(spark, folder, spec, keep=())).select(
             F.lit(spec.model).alias("model"),
             F.col("Id").alias("salesforce_id"),
             "external_id__c",
@@ -309,7 +312,7 @@ def external_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Records of one entity claiming the same application key, with the
     record the latest-wins rule keeps."""
     ensure_utc(spark)
-    parts = [rel.external_id_conflicts(current(spark, folder, spec), spec.model) for spec in (ORGANISATION, DOMAIN)]
+    parts = [rel.external_id_conflicts(current(spark, folder, spec, keep=()), spec.model) for spec in (ORGANISATION, DOMAIN)]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -13,7 +13,8 @@ from syncweave.jobs.params import as_utc
 from syncweave.operators import audit
 from syncweave.operators import merge as mg
 from syncweave.operators import relations as rel
-from syncweave.plans.changes import change_set
+from syncweave.operators.change_set import normalise
+from syncweave.plans.changes import current
 from syncweave.session import ensure_utc
 from syncweave.sources.tables import read_table
 from syncweave.spec import DOMAIN, FULL_REFRESH_SINCE, ORGANISATION, EntitySpec
@@ -23,7 +24,8 @@ TARGETS: tuple[EntitySpec, ...] = (ORGANISATION, DOMAIN)
 
 def target_changes(spark: SparkSession, folder: str, spec: EntitySpec, since: dt.datetime | str) -> DataFrame:
     ensure_utc(spark)
-    return change_set(spark, folder, spec, as_utc(since)).select("salesforce_id", "id", "lastmodifieddate")
+    images = current(spark, folder, spec, since=as_utc(since), keep=())
+    return normalise(images, spec, ("Id", "external_id__c")).select("salesforce_id", "id", "lastmodifieddate")
 
 
 def next_target_state(target: DataFrame, changes: DataFrame) -> DataFrame:

@@ -34,14 +34,14 @@ def change_set_schema(spec: EntitySpec) -> T.StructType:
     return T.StructType(fields)
 
 
-def normalise(current: DataFrame, spec: EntitySpec) -> DataFrame:
+def normalise(current: DataFrame, spec: EntitySpec, fields: tuple[str, ...] | None = None) -> DataFrame:
     """Current images to the spec's change-set columns, tagged with its model.
 
     Values are copied unchanged: no trimming, case and Unicode kept, nulls
     stay null.  ``lastmodifieddate`` is carried so that later steps can let
-    the latest change win.
+    the latest change win.  ``fields`` narrows the spec's fields.
     """
-    cols = [F.col(f).alias(output_name(f, spec)) for f in spec.fields]
+    cols = [F.col(f).alias(output_name(f, spec)) for f in (fields or spec.fields)]
     cols += [F.lit(spec.model).alias("model"), F.col(spec.modified_col).alias("lastmodifieddate")]
     return current.select(*cols)
 

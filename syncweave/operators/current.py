@@ -45,6 +45,7 @@ def current_images(
     changed_since: dt.datetime | None = None,
     changed_until: dt.datetime | None = None,
     count_images: bool = False,
+    keep: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """One row per Id: its current image among the visible rows.
 
@@ -56,10 +57,16 @@ def current_images(
     there, it reaches the Parquet scan as a pushed filter.
     ``changed_until`` is an inclusive upper bound on the current image.
     ``count_images`` adds ``images``, the number of distinct rows per Id.
+    ``keep`` narrows the image to the ranking columns plus those named, so
+    the scan reads only what the caller uses (images that tie on every
+    ranking column are then told apart by the kept columns alone).
     """
     rows = visible(df, spec, visible_until)
     if changed_since is not None:
         rows = rows.where(F.col(spec.modified_col) > F.lit(changed_since))
+    if keep is not None:
+        ranking = [spec.modified_col, spec.visible_col, "external_id__c", "Name"]
+        rows = rows.select("Id", *ranking, *[c for c in keep if c not in ranking and c != "Id"])
     order = image_order(rows.columns, spec)
     aggs: list[Column] = [F.max(F.struct(*order)).alias(_IMAGE)]
     if count_images:

@@ -31,6 +31,7 @@ def current(
     until: dt.datetime | None = None,
     now: dt.datetime | None = None,
     count_images: bool = False,
+    keep: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Current images of one CRM object, optionally only changed records."""
     return current_images(
@@ -40,6 +41,7 @@ def current(
         changed_since=since,
         changed_until=until,
         count_images=count_images,
+        keep=keep,
     )
 
 
@@ -71,8 +73,16 @@ def lookup(
     since: dt.datetime = FULL_REFRESH_SINCE,
     now: dt.datetime | None = None,
 ) -> DataFrame:
-    """The combined id lookup of both live entities."""
-    return cs.build_lookup(list(change_sets(spark, folder, since, now).values()))
+    """The combined id lookup of both live entities.
+
+    Built from images narrowed to the key columns, so the scans skip the
+    fields only a full change set needs.
+    """
+    narrowed = [
+        cs.normalise(current(spark, folder, s, since=since, now=now, keep=("external_id__c",)), s, ("Id", "external_id__c"))
+        for s in LIVE_SPECS
+    ]
+    return cs.build_lookup(narrowed)
 
 
 def typed_lookup(lookup_rows: DataFrame, content_types: DataFrame) -> DataFrame:
