@@ -73,9 +73,12 @@ def insert_unkeyed(
     Only the join and update columns are carried.  Rows whose ``dedupe_on``
     value the target already holds are skipped, so a rerun adds nothing.
     """
+    kinds = dict(changes.dtypes)
     all_null = None
     for k in join_fields:
-        part = F.col(k).isNull() | (F.col(k) == "")
+        part = F.col(k).isNull()
+        if kinds.get(k) == "string":
+            part = part | (F.col(k) == "")
         all_null = part if all_null is None else all_null & part
     candidates = changes.where(all_null)
     present = target.select(F.col(dedupe_on).alias("_present")).where(F.col("_present").isNotNull()).distinct()
