@@ -97,7 +97,7 @@ class _XrefSync:
         store.write_table("lookup_state", run_id, state)
         saved = store.read_table("lookup_state", LOOKUP_STATE_SCHEMA, run_id=run_id)
         typed = lk.resolve_content_type(saved, self.content_types)
-        view = mg.xref_upsert(typed.where(F.col("type_found")), self.base_xref)
+        view = mg.xref_upsert(typed.where(F.col("type_found")), self.base_xref, self.content_types)
         view.write.mode("overwrite").parquet(store.table_path("xref", run_id))
 
 

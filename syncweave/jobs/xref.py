@@ -129,8 +129,9 @@ WHERE t.type_found
 
 def xref_upsert(spark: SparkSession, folder: str, since: dt.datetime | str = FULL_REFRESH_SINCE) -> DataFrame:
     """Every xref row after the merge, marked update, insert or keep."""
-    typed = mergeable(_typed(spark, folder, since))
-    return mg.xref_upsert(typed, read_table(spark, folder, "app_xref"))
+    types = read_table(spark, folder, "app_content_type")
+    typed = mergeable(typed_lookup(_lookup(spark, folder, since), types))
+    return mg.xref_upsert(typed, read_table(spark, folder, "app_xref"), types)
 
 
 XREF_UPSERT_SQL = f"""

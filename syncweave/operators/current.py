@@ -70,7 +70,10 @@ def current_images(
     order = image_order(rows.columns, spec)
     aggs: list[Column] = [F.max(F.struct(*order)).alias(_IMAGE)]
     if count_images:
-        aggs.append(F.count_distinct(F.struct(*rows.columns)).alias("images"))
+        # Distinct rows first (spread over all columns), then a plain count
+        # per Id, so that an Id with very many images still folds map-side.
+        rows = rows.dropDuplicates()
+        aggs.append(F.count(F.lit(1)).alias("images"))
     out = rows.groupBy("Id").agg(*aggs)
     cols = [F.col("Id")] + [F.col(f"{_IMAGE}.{c}").alias(c) for c in rows.columns if c != "Id"]
     if count_images:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncweave.functions.keys import integer_key
+from syncweave.operators.joins import broadcast_if_small
 from syncweave.operators.lookup import latest_per_key
 
 
@@ -92,6 +93,7 @@ def insert_unkeyed(
 
 def _lookup_side(typed: DataFrame) -> DataFrame:
     return typed.select(
+        F.col("model").alias("_l_model_src"),
         F.col("id").alias("_l_object_id"),
         F.col("content_type_id").alias("_l_content_type_id"),
         F.col("salesforce_id").alias("_l_salesforce_id"),
@@ -150,15 +152,31 @@ def xref_inserts(typed: DataFrame, xref: DataFrame) -> DataFrame:
     )
 
 
-def xref_upsert(typed: DataFrame, xref: DataFrame) -> DataFrame:
+def xref_upsert(typed: DataFrame, xref: DataFrame, content_types: DataFrame | None = None) -> DataFrame:
     """The whole xref merge as one full outer join on the natural key.
 
     Every resulting row is marked ``update`` (salesforce_id taken from the
     lookup, id and batch kept, even when unchanged), ``keep`` or ``insert``
     (id left null for the sink, batch null).
+
+    Given ``content_types``, each xref row is first tagged with its model
+    (a broadcast of the checked-small type table) and the join runs on
+    (model, object_id).  That is the same match - a lookup row's type is its
+    model's one content type - but the lookup side is then already
+    partitioned by its deduplication key, so only the xref is shuffled.
     """
     x = xref.withColumn("_x", F.lit(True))
-    joined = x.join(_lookup_side(typed), _natural_key_match(), "full_outer")
+    side = _lookup_side(typed)
+    if content_types is None:
+        joined = x.join(side, _natural_key_match(), "full_outer")
+    else:
+        models = broadcast_if_small(
+            content_types.select(F.col("id").alias("_x_content_type_id"), F.col("model").alias("_x_model"))
+        )
+        tagged = x.join(models, F.col("content_type_id") == F.col("_x_content_type_id"), "left")
+        side = side.withColumn("_l_model", F.col("_l_model_src"))
+        cond = (F.col("_x_model") == F.col("_l_model")) & (F.col("object_id") == F.col("_l_object_id"))
+        joined = tagged.join(side, cond, "full_outer")
     in_x = F.col("_x").isNotNull()
     in_l = F.col("_l").isNotNull()
     return joined.select(

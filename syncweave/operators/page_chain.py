@@ -110,10 +110,16 @@ def run_summaries(pages: DataFrame) -> DataFrame:
         F.min(F.struct("position", F.col("page.totalSize").alias("total"), "is_error")).alias("_first"),
         F.max(F.struct("position", "is_error", F.col("page.done").alias("done"))).alias("_last"),
         F.min(F.when(F.col("is_error"), F.struct("position", F.col("first_error.errorCode").alias("code")))).alias("_err"),
-        F.count_distinct(F.when(~F.col("is_error"), F.col("file_key"))).alias("_result_pages"),
     )
-    ids = reached.where(~F.col("is_error")).select(*RUN, F.explode(F.col("page.records")).alias("r")).groupBy(*RUN).agg(
-        F.count_distinct("r.Id").alias("records")
+    # Distinct (run, Id) pairs first, then a count per run: a run with very
+    # many records is spread over the pair shuffle instead of one task.
+    ids = (
+        reached.where(~F.col("is_error"))
+        .select(*RUN, F.explode(F.col("page.records.Id")).alias("Id"))
+        .where(F.col("Id").isNotNull())
+        .distinct()
+        .groupBy(*RUN)
+        .agg(F.count(F.lit(1)).alias("records"))
     )
     return per_run.join(ids, RUN, "left").select(
         *RUN,

@@ -284,7 +284,7 @@ def apply(
         lk.resolve_content_type(lk.stage_lookup(lookup_rows), types),
         mg.match_existing(typed, xref_before),
     ).coalesce(1).write.mode("overwrite").json(reconcile_path)
-    merged = mg.xref_upsert(typed.where(F.col("type_found")), xref_before).checkpoint(eager=True)
+    merged = mg.xref_upsert(typed.where(F.col("type_found")), xref_before, types).checkpoint(eager=True)
     top = merged.agg(F.max("id")).first()[0]
     inserted = mg.assign_dense_ids(merged.where(F.col("action") == "insert"), ["content_type_id", "object_id"], int(top or 0))
     nxt_xref = merged.where(F.col("action") != "insert").unionByName(inserted)
