@@ -14,6 +14,7 @@ from syncweave.operators import change_set as cs
 from syncweave.operators import relations as rel
 from syncweave.plans.changes import change_set, current, lookup
 from syncweave.session import ensure_utc
+from syncweave.sources.tables import read_table
 from syncweave.spec import DEFAULT_NOW, DOMAIN, FULL_REFRESH_SINCE, ORGANISATION, ORPHAN_ORGANISATION
 
 
@@ -191,7 +192,8 @@ def attach_parent(spark: SparkSession, folder: str) -> DataFrame:
     looked up among all accounts."""
     ensure_utc(spark)
     domains = current(spark, folder, DOMAIN, keep=("Organisation__c",))
-    return rel.attach_parent(domains, current(spark, folder, ORGANISATION, keep=()))
+    hot = rel.hot_owners(read_table(spark, folder, DOMAIN.source_table))
+    return rel.attach_parent(domains, current(spark, folder, ORGANISATION, keep=()), hot)
 
 
 ATTACH_PARENT_SQL = f"""
@@ -254,7 +256,8 @@ def domains_without_owner(spark: SparkSession, folder: str) -> DataFrame:
     """Current domains whose organisation reference is empty or names no account."""
     ensure_utc(spark)
     accounts = current(spark, folder, ORGANISATION, keep=()).select("Id")
-    found = rel.domains_without_owner(current(spark, folder, DOMAIN, keep=("Organisation__c",)), accounts)
+    hot = rel.hot_owners(read_table(spark, folder, DOMAIN.source_table))
+    found = rel.domains_without_owner(current(spark, folder, DOMAIN, keep=("Organisation__c",)), accounts, hot)
     return found.select(
         F.col("Id").alias("salesforce_id"),
         F.col("Name").alias("name"),

@@ -5,7 +5,8 @@ large share of all domains).  Where only the existence of a reference
 matters, the referencing side is first reduced to its distinct values,
 which folds the hot key map-side before any shuffle.  Where every domain
 row is kept (``attach_parent``), the account side holds one row per Id and
-adaptive skew-join handling splits the hot partition of the domain side.
+the hot owners are split off and joined against a broadcast of their own
+account rows (``skew_aware_join``).
 """
 
 from __future__ import annotations
@@ -16,18 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncweave.functions.keys import integer_key, key_problem
-from syncweave.operators.joins import broadcast_if_small
+from syncweave.operators.joins import broadcast_if_small, hot_keys, skew_aware_join
 
 
-def attach_parent(domains: DataFrame, accounts: DataFrame) -> DataFrame:
+def attach_parent(domains: DataFrame, accounts: DataFrame, hot: list | None = None) -> DataFrame:
     """Each domain with its owner's Id and Name, looked up among all accounts.
 
     ``accounts`` holds one row per account Id (its current image), so the
     join never multiplies a domain.  A null or unknown reference keeps the
-    domain, with nulls.  Ids match exactly.
+    domain, with nulls.  Ids match exactly.  ``hot`` names owners to split
+    off (found from the domains when not given).
     """
     owners = accounts.select(F.col("Id").alias("organisation__r_id"), F.col("Name").alias("organisation__r_name"))
-    return domains.join(owners, F.col("Organisation__c") == F.col("organisation__r_id"), "left").select(
+    return skew_aware_join(domains, owners, "Organisation__c", "organisation__r_id", "left", hot).select(
         F.col("Id").alias("salesforce_id"),
         F.col("Organisation__c").alias("organisation__c"),
         "organisation__r_id",
@@ -35,6 +37,12 @@ def attach_parent(domains: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def hot_owners(raw_domains: DataFrame) -> list:
+    """Owners holding a large share of the domain rows, found on the raw
+    export's reference column alone (a pruned scan)."""
+    return hot_keys(raw_domains.select("Organisation__c"), "Organisation__c")
+
+
 def referenced_ids(domains: DataFrame, ref_col: str = "Organisation__c") -> DataFrame:
     """Distinct non-null values of a reference column."""
     return domains.select(F.col(ref_col).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
@@ -46,11 +54,11 @@ def find_orphans(accounts: DataFrame, domains: DataFrame) -> DataFrame:
     return accounts.join(referenced_ids(domains), F.col("Id") == F.col("_ref"), "left_anti")
 
 
-def domains_without_owner(domains: DataFrame, account_ids: DataFrame) -> DataFrame:
+def domains_without_owner(domains: DataFrame, account_ids: DataFrame, hot: list | None = None) -> DataFrame:
     """Domains whose organisation reference is null ('none') or names no
     account row ('unknown')."""
     known = account_ids.select(F.col("Id").alias("_known_id"))
-    joined = domains.join(known, F.col("Organisation__c") == F.col("_known_id"), "left")
+    joined = skew_aware_join(domains, known, "Organisation__c", "_known_id", "left", hot)
     reason = F.when(F.col("Organisation__c").isNull(), F.lit("none")).when(
         F.col("_known_id").isNull(), F.lit("unknown")
     )

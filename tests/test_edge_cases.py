@@ -222,3 +222,16 @@ def test_dense_ids_follow_order_across_partitions(spark):
     got = mg.assign_dense_ids(rows, ["content_type_id", "object_id"], 100).collect()
     ordered = sorted(got, key=lambda r: (r.content_type_id, r.object_id))
     assert [r.id for r in ordered] == list(range(101, 601))
+
+
+def test_skew_aware_join_equals_the_plain_join(spark):
+    from syncweave.operators.joins import hot_keys, skew_aware_join
+
+    keys = ["HOT"] * 300 + [f"k{i}" for i in range(100)] + [None] * 20 + ["MISSING"] * 5
+    big = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "n int, owner string").repartition(4)
+    small = spark.createDataFrame([("HOT", "hot name")] + [(f"k{i}", f"n{i}") for i in range(100)], "oid string, oname string")
+    assert hot_keys(big, "owner") == ["HOT"]
+    for how in ("left", "inner", "left_anti"):
+        plain = big.join(small, big.owner == small.oid, how)
+        split = skew_aware_join(big, small, "owner", "oid", how)
+        assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
