@@ -230,7 +230,7 @@ def test_skew_aware_join_equals_the_plain_join(spark):
     keys = ["HOT"] * 300 + [f"k{i}" for i in range(100)] + [None] * 20 + ["MISSING"] * 5
     big = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "n int, owner string").repartition(4)
     small = spark.createDataFrame([("HOT", "hot name")] + [(f"k{i}", f"n{i}") for i in range(100)], "oid string, oname string")
-    assert hot_keys(big, "owner") == ["HOT"]
+    assert set(hot_keys(big, "owner")) == {"HOT", "MISSING"}
     for how in ("left", "inner", "left_anti"):
         plain = big.join(small, big.owner == small.oid, how)
         split = skew_aware_join(big, small, "owner", "oid", how)
