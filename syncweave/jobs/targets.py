@@ -232,3 +232,51 @@ FULL_REFRESH_WITH_NULL_OUT_SQL = (
     + "\nUNION ALL\n"
     + _refresh_sql("domain", "crm_domain", "app_domain", "NULL::VARCHAR")
 )
+
+
+def salesforce_id_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Every organisation and domain row's stored salesforce_id checked
+    against the CRM: does it name a current record (exactly, in 15-character
+    form or lower-cased), and is it the record whose key is the row's id?"""
+    ensure_utc(spark)
+    parts = []
+    for spec in TARGETS:
+        images = current(spark, folder, spec, keep=())
+        changes = normalise(images, spec, ("Id", "external_id__c")).select("salesforce_id", "id", "lastmodifieddate")
+        health = rel.salesforce_id_health(
+            read_table(spark, folder, spec.target_table),
+            rel.id_aliases(images.select("Id")),
+            mg.winners_by_integer_key(changes),
+        )
+        parts.append(health.select(F.lit(spec.model).alias("target"), *health.columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _health_sql(model: str, table: str, target: str) -> str:
+    return f"""
+SELECT * FROM (
+WITH
+{q.winners_ctes(table, "TIMESTAMPTZ '1900-01-01 00:00:00+00'")},
+al AS (
+  SELECT alias, arg_max(kind, (-r, Id)) AS kind, arg_max(Id, (-r, Id)) AS resolved_id FROM (
+    SELECT Id AS alias, 0 AS r, 'exact' AS kind, Id FROM cur
+    UNION ALL SELECT left(Id, 15), 1, 'short', Id FROM cur
+    UNION ALL SELECT lower(Id), 2, 'lower', Id FROM cur
+  ) GROUP BY alias
+)
+SELECT '{model}' AS target, t.id, t.salesforce_id,
+       CASE WHEN t.salesforce_id IS NULL OR trim(t.salesforce_id) = '' THEN 'missing'
+            ELSE coalesce(a.kind, 'unknown') END AS status,
+       CASE WHEN NOT (t.salesforce_id IS NULL OR trim(t.salesforce_id) = '') THEN a.resolved_id END AS resolved_id,
+       w.salesforce_id AS expected_id,
+       coalesce(CASE WHEN NOT (t.salesforce_id IS NULL OR trim(t.salesforce_id) = '') THEN a.resolved_id END
+                = w.salesforce_id, false) AS agrees
+FROM {target} t LEFT JOIN al a ON a.alias = t.salesforce_id LEFT JOIN win w ON w.key_value = t.id
+)"""
+
+
+SALESFORCE_ID_HEALTH_SQL = (
+    _health_sql("organisation", "crm_account", "app_organisation")
+    + "\nUNION ALL\n"
+    + _health_sql("domain", "crm_domain", "app_domain")
+)

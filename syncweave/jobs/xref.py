@@ -13,10 +13,11 @@ from syncweave.operators import audit
 from syncweave.operators import lookup as lk
 from syncweave.operators import merge as mg
 from syncweave.operators import relations as rel
-from syncweave.plans.changes import lookup, mergeable, typed_lookup
+from syncweave.operators.joins import broadcast_if_small
+from syncweave.plans.changes import current, lookup, mergeable, typed_lookup
 from syncweave.session import ensure_utc
 from syncweave.sources.tables import read_table
-from syncweave.spec import FULL_REFRESH_SINCE
+from syncweave.spec import DOMAIN, FULL_REFRESH_SINCE, ORGANISATION
 
 
 def _lookup(spark: SparkSession, folder: str, since: dt.datetime | str) -> DataFrame:
@@ -237,3 +238,60 @@ FROM app_xref x JOIN chk c USING (content_type_id)
 WHERE (c.model = 'organisation' AND NOT EXISTS (SELECT 1 FROM app_organisation o WHERE CAST(o.id AS VARCHAR) = x.object_id))
    OR (c.model = 'domain' AND NOT EXISTS (SELECT 1 FROM app_domain d WHERE CAST(d.id AS VARCHAR) = x.object_id))
 """
+
+
+def xref_stale_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Xref rows of organisations and domains whose salesforce_id does not
+    name a current CRM record of that object exactly: missing, a 15-character
+    or lower-cased form (with the Id it stands for), or unknown."""
+    ensure_utc(spark)
+    aliases = [
+        rel.id_aliases(current(spark, folder, spec, keep=()).select("Id")).withColumn("_a_model", F.lit(spec.model))
+        for spec in (ORGANISATION, DOMAIN)
+    ]
+    types = broadcast_if_small(
+        read_table(spark, folder, "app_content_type")
+        .where(F.col("model").isin(ORGANISATION.model, DOMAIN.model))
+        .select(F.col("id").alias("content_type_id"), "model")
+    )
+    rows = read_table(spark, folder, "app_xref").join(types, "content_type_id", "inner")
+    named = rows.join(
+        aliases[0].unionByName(aliases[1]),
+        (F.col("model") == F.col("_a_model")) & (F.col("salesforce_id") == F.col("alias")),
+        "left",
+    )
+    blank = F.col("salesforce_id").isNull() | (F.trim("salesforce_id") == "")
+    status = F.when(blank, F.lit("missing")).otherwise(F.coalesce(F.col("kind"), F.lit("unknown")))
+    return named.select(
+        "id", "object_id", "content_type_id", "model", "salesforce_id", status.alias("status"),
+        F.when(~blank, F.col("resolved_id")).alias("resolved_id"),
+    ).where(F.col("status") != "exact")
+
+
+XREF_STALE_IDS_SQL = f"""
+WITH
+acc AS ({q.current('crm_account')}),
+dom AS ({q.current('crm_domain')}),
+al AS (
+  SELECT model, alias, arg_max(kind, (-r, Id)) AS kind, arg_max(Id, (-r, Id)) AS resolved_id FROM (
+    SELECT 'organisation' AS model, Id AS alias, 0 AS r, 'exact' AS kind, Id FROM acc
+    UNION ALL SELECT 'organisation', left(Id, 15), 1, 'short', Id FROM acc
+    UNION ALL SELECT 'organisation', lower(Id), 2, 'lower', Id FROM acc
+    UNION ALL SELECT 'domain', Id, 0, 'exact', Id FROM dom
+    UNION ALL SELECT 'domain', left(Id, 15), 1, 'short', Id FROM dom
+    UNION ALL SELECT 'domain', lower(Id), 2, 'lower', Id FROM dom
+  ) GROUP BY model, alias
+),
+x AS (
+  SELECT x.*, c.model FROM app_xref x JOIN app_content_type c ON c.id = x.content_type_id
+  WHERE c.model IN ('organisation', 'domain')
+),
+s AS (
+  SELECT x.id, x.object_id, x.content_type_id, x.model, x.salesforce_id,
+         CASE WHEN x.salesforce_id IS NULL OR trim(x.salesforce_id) = '' THEN 'missing'
+              ELSE coalesce(a.kind, 'unknown') END AS status,
+         CASE WHEN NOT (x.salesforce_id IS NULL OR trim(x.salesforce_id) = '') THEN a.resolved_id END AS resolved_id
+  FROM x LEFT JOIN al a ON a.model = x.model AND a.alias = x.salesforce_id
+)
+SELECT * FROM s WHERE status <> 'exact'
+"""

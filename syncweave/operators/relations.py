@@ -139,3 +139,45 @@ def xref_dangling_objects(xref: DataFrame, content_types: DataFrame, target_ids:
     return rows.join(present, cond, "left_anti").select(
         "id", "object_id", "content_type_id", "model", "salesforce_id"
     )
+
+
+def id_aliases(ids: DataFrame) -> DataFrame:
+    """Every text that names a CRM Id: the Id itself, its 15-character form
+    and its lower-cased form.  One row per alias with the Id it names and how;
+    an exact match beats a short one, which beats a lower-cased one, and among
+    Ids named at the same rank the greatest wins.  Columns: alias, kind,
+    resolved_id."""
+    forms = [
+        ids.select(F.col("Id").alias("alias"), F.lit(0).alias("_rank"), F.lit("exact").alias("kind"), "Id"),
+        ids.select(F.substring("Id", 1, 15).alias("alias"), F.lit(1).alias("_rank"), F.lit("short").alias("kind"), "Id"),
+        ids.select(F.lower("Id").alias("alias"), F.lit(2).alias("_rank"), F.lit("lower").alias("kind"), "Id"),
+    ]
+    rows = reduce(DataFrame.unionByName, forms)
+    best = F.max(F.struct((-F.col("_rank")).alias("_r"), "Id", "kind")).alias("_b")
+    return rows.groupBy("alias").agg(best).select(
+        "alias", F.col("_b.kind").alias("kind"), F.col("_b.Id").alias("resolved_id")
+    )
+
+
+def salesforce_id_health(target: DataFrame, aliases: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each target row's stored salesforce_id classified against the CRM.
+
+    ``aliases`` comes from ``id_aliases``; ``winners`` holds (key_value,
+    salesforce_id) - the latest CRM record per integer key.  status is
+    'missing' (null or blank), 'exact', 'short' (15-character form),
+    'lower' (lower-cased) or 'unknown'; ``expected_id`` is the record whose
+    key equals the row's id, ``agrees`` whether the stored value names it.
+    """
+    named = target.join(aliases, F.col("salesforce_id") == F.col("alias"), "left")
+    expected = winners.select(F.col("key_value"), F.col("salesforce_id").alias("expected_id"))
+    joined = named.join(expected, F.col("id") == F.col("key_value"), "left")
+    blank = F.col("salesforce_id").isNull() | (F.trim("salesforce_id") == "")
+    status = F.when(blank, F.lit("missing")).otherwise(F.coalesce(F.col("kind"), F.lit("unknown")))
+    return joined.select(
+        "id",
+        "salesforce_id",
+        status.alias("status"),
+        F.when(~blank, F.col("resolved_id")).alias("resolved_id"),
+        "expected_id",
+        F.coalesce(F.when(~blank, F.col("resolved_id")) == F.col("expected_id"), F.lit(False)).alias("agrees"),
+    )

@@ -18,6 +18,7 @@ CASES = [
     (t.null_columns, t.NULL_COLUMNS_SQL),
     (t.insert_unkeyed, t.INSERT_UNKEYED_SQL),
     (t.full_refresh_with_null_out, t.FULL_REFRESH_WITH_NULL_OUT_SQL),
+    (t.salesforce_id_health, t.SALESFORCE_ID_HEALTH_SQL),
 ]
 
 

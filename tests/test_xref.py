@@ -22,6 +22,7 @@ CASES = [
     (x.reconcile_counts, x.RECONCILE_COUNTS_SQL),
     (x.xref_key_duplicates, x.XREF_KEY_DUPLICATES_SQL),
     (x.xref_dangling_objects, x.XREF_DANGLING_OBJECTS_SQL),
+    (x.xref_stale_ids, x.XREF_STALE_IDS_SQL),
 ]
 
 
