@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -272,12 +273,17 @@ def apply(
         summary.append((spec.model, int(seen.get["rows"]), int(m["rows"]), int(m["updated"] or 0), 0))
         written.append(spec.model)
     # The xref merge from the landed lookup.
-    lookup_rows = read_csv(spark, run.lookup_path, LOOKUP_SCHEMA)
+    # The landed lookup and its deduplicated form feed the rejects, the
+    # reconciliation and the merge; keep them rather than parse the CSV
+    # again for each (lost partitions are recomputed from the files).
+    lookup_rows = read_csv(spark, run.lookup_path, LOOKUP_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
     types = read_table(spark, ctx.folder, "app_content_type")
     rejects_path = store.landing_path(run_id, "rejects")
     lk.lookup_rejects(lookup_rows, types).write.mode("overwrite").parquet(rejects_path)
     xref_before = ctx.target("xref")
-    typed = lk.resolve_content_type(lk.latest_per_key(lk.stage_lookup(lookup_rows)), types)
+    typed = lk.resolve_content_type(lk.latest_per_key(lk.stage_lookup(lookup_rows)), types).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     reconcile_path = store.landing_path(run_id, "reconcile")
     audit.reconcile_counts(
         lk.keyed_lookup(lookup_rows),
@@ -301,6 +307,8 @@ def apply(
     rows, inserted_n = int(m["rows"]), int(m["inserted"] or 0)
     summary.append(("xref", rows - inserted_n, rows, int(m["updated"] or 0), inserted_n))
     written.append("xref")
+    typed.unpersist()
+    lookup_rows.unpersist()
     tables = list(written)
     if checkpoint_entities is not None:
         store.write_checkpoint(run_id, next_checkpoints(ctx, run, checkpoint_entities))
