@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from syncweave.functions.keys import integer_key
 from syncweave.operators.joins import broadcast_if_small
 from syncweave.operators.lookup import latest_per_key
+from syncweave.session import reliable_checkpoint
 
 
 def winners_by_integer_key(changes: DataFrame, key_col: str = "id") -> DataFrame:
@@ -204,9 +205,9 @@ def assign_dense_ids(rows: DataFrame, order_cols: list[str], start: int, id_col:
     count per partition reaches the driver.
     """
     ranged = rows.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id()
-    ).checkpoint(eager=True)
+    tagged = reliable_checkpoint(
+        ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
+    )
     counts = {r["_pid"]: r["n"] for r in tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, running = [], 0
     for pid in range(max(counts, default=-1) + 1):

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncweave.functions import pages as pg
+from syncweave.session import reliable_checkpoint
 
 RUN = ["entity", "run_start"]
 
@@ -79,15 +80,17 @@ def chain_positions(pages: DataFrame) -> DataFrame:
     )
     largest = nodes.groupBy(*RUN).count().agg(F.max("count")).first()[0] or 0
     rounds = max(1, math.ceil(math.log2(largest + 1)) + 1)
-    state = state.checkpoint(eager=True)
+    state = reliable_checkpoint(state)
     for _ in range(rounds):
         hop = state.select(*RUN, F.col("file_key").alias("anc"), F.col("anc").alias("_anc2"), F.col("dist").alias("_d2"))
-        state = state.join(hop, RUN + ["anc"], "left").select(
-            *RUN,
-            "file_key",
-            F.coalesce(F.col("_anc2"), F.col("anc")).alias("anc"),
-            (F.col("dist") + F.coalesce(F.col("_d2"), F.lit(0))).alias("dist"),
-        ).checkpoint(eager=True)
+        state = reliable_checkpoint(
+            state.join(hop, RUN + ["anc"], "left").select(
+                *RUN,
+                "file_key",
+                F.coalesce(F.col("_anc2"), F.col("anc")).alias("anc"),
+                (F.col("dist") + F.coalesce(F.col("_d2"), F.lit(0))).alias("dist"),
+            )
+        )
     starts = nodes.where(F.col("request_url").contains("/query?")).groupBy(*RUN).agg(
         F.min(F.struct("fetched_at", "file_key")).alias("_s")
     ).select(*RUN, F.col("_s.file_key").alias("anc"))

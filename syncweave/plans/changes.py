@@ -15,7 +15,7 @@ from syncweave.operators import change_set as cs
 from syncweave.operators import lookup as lk
 from syncweave.operators.current import current_images
 from syncweave.sources.tables import read_table
-from syncweave.spec import DOMAIN, FULL_REFRESH_SINCE, LIVE_SPECS, ORGANISATION, EntitySpec
+from syncweave.spec import FULL_REFRESH_SINCE, LIVE_SPECS, EntitySpec
 
 
 def crm_rows(spark: SparkSession, folder: str, spec: EntitySpec) -> DataFrame:
@@ -94,7 +94,3 @@ def typed_lookup(lookup_rows: DataFrame, content_types: DataFrame) -> DataFrame:
 def mergeable(typed: DataFrame) -> DataFrame:
     """Typed lookup rows the xref merge takes: unknown models stay out."""
     return typed.where(F.col("type_found"))
-
-
-def account_and_domain_specs() -> tuple[EntitySpec, EntitySpec]:
-    return ORGANISATION, DOMAIN

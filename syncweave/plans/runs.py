@@ -27,6 +27,7 @@ from syncweave.operators import lookup as lk
 from syncweave.operators import merge as mg
 from syncweave.operators import relations as rel
 from syncweave.plans.changes import change_set, current
+from syncweave.session import reliable_checkpoint
 from syncweave.sources.files import list_files, read_csv, write_csv
 from syncweave.sources.local import local_rows
 from syncweave.sources.store import CHECKPOINT_SCHEMA, RunStatsStore, RunStore, new_run_id
@@ -39,7 +40,6 @@ from syncweave.spec import (
     FULL_REFRESH_SINCE,
     LIVE_SPECS,
     LOOKUP_SCHEMA,
-    ORGANISATION,
     ORPHAN_ORGANISATION,
     SPECS_BY_MODEL,
     EntitySpec,
@@ -290,7 +290,7 @@ def apply(
         lk.resolve_content_type(lk.stage_lookup(lookup_rows), types),
         mg.match_existing(typed, xref_before),
     ).coalesce(1).write.mode("overwrite").json(reconcile_path)
-    merged = mg.xref_upsert(typed.where(F.col("type_found")), xref_before, types).checkpoint(eager=True)
+    merged = reliable_checkpoint(mg.xref_upsert(typed.where(F.col("type_found")), xref_before, types))
     top = merged.agg(F.max("id")).first()[0]
     inserted = mg.assign_dense_ids(merged.where(F.col("action") == "insert"), ["content_type_id", "object_id"], int(top or 0))
     nxt_xref = merged.where(F.col("action") != "insert").unionByName(inserted)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from syncweave.operators.joins import broadcast_if_small
+from syncweave.session import reliable_checkpoint
 from syncweave.sources.local import local_rows
 from syncweave.spec import SYNC_RUN_STATS_SCHEMA, UTC
 
@@ -198,7 +199,7 @@ class RunStatsStore:
             kept = old.join(touched, ["entity", "run_month"], "left_semi").join(
                 new.select("entity", "as_at_datetime"), ["entity", "as_at_datetime"], "left_anti"
             )
-            new = kept.unionByName(new).checkpoint(eager=True)
+            new = reliable_checkpoint(kept.unionByName(new))
         (
             new.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
