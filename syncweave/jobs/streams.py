@@ -18,11 +18,9 @@ from syncweave.session import ensure_utc, new_workspace
 from syncweave.sources.local import local_rows
 from syncweave.sources.store import RunStore
 from syncweave.sources.tables import read_table
-from syncweave.spec import APP_XREF_SCHEMA, DOMAIN, FULL_REFRESH_SINCE, ORGANISATION
+from syncweave.spec import DOMAIN, FULL_REFRESH_SINCE, ORGANISATION
 from syncweave.streaming import sync as st
 
-XREF_VIEW_SCHEMA = T.StructType(list(APP_XREF_SCHEMA.fields) + [T.StructField("action", T.StringType())])
-
 LOOKUP_STATE_SCHEMA = T.StructType(
     [
         T.StructField("model", T.StringType()),
@@ -41,16 +39,6 @@ KEY_STATE_SCHEMA = T.StructType(
     ]
 )
 
-TARGET_VIEW_SCHEMA = T.StructType(
-    [
-        T.StructField("target", T.StringType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("salesforce_id", T.StringType()),
-        T.StructField("last_modified", T.TimestampType()),
-    ]
-)
-
 
 def _stream_setup(spark: SparkSession, purpose: str, store_root: str | None) -> tuple[RunStore, str]:
     ensure_utc(spark)
@@ -88,17 +76,21 @@ def _lookup_rows(batch: DataFrame) -> DataFrame:
 
 
 class _XrefSync:
-    def __init__(self, base_xref: DataFrame, content_types: DataFrame):
-        self.base_xref, self.content_types = base_xref, content_types
+    """Per batch: the winning lookup row per (model, id) among its rows."""
 
     def __call__(self, batch: DataFrame, batch_id: int, store: RunStore, run_id: str) -> None:
-        prev = store.read_table("lookup_state", LOOKUP_STATE_SCHEMA)
-        state = st.fold_latest(prev, _lookup_rows(batch), ["model", "id"], ["lastmodifieddate", "salesforce_id"], [])
-        store.write_table("lookup_state", run_id, state)
-        saved = store.read_table("lookup_state", LOOKUP_STATE_SCHEMA, run_id=run_id)
-        typed = lk.resolve_content_type(saved, self.content_types)
-        view = mg.xref_upsert(typed.where(F.col("type_found")), self.base_xref, self.content_types)
-        view.write.mode("overwrite").parquet(store.table_path("xref", run_id))
+        delta = st.fold_latest(None, _lookup_rows(batch), ["model", "id"], ["lastmodifieddate", "salesforce_id"], [])
+        store.write_table("lookup_delta", run_id, delta)
+
+
+def synced_xref(spark: SparkSession, store: RunStore, base_xref: DataFrame, content_types: DataFrame) -> DataFrame:
+    """The xref the committed batches imply: every delta folded (latest wins),
+    typed, and merged into the base xref, rows marked update, insert or keep."""
+    deltas = st.committed_deltas(store, "lookup_delta", LOOKUP_STATE_SCHEMA)
+    rows = deltas if deltas is not None else local_rows(spark, [], LOOKUP_STATE_SCHEMA)
+    state = st.fold_latest(None, rows, ["model", "id"], ["lastmodifieddate", "salesforce_id"], [])
+    typed = lk.resolve_content_type(state, content_types)
+    return mg.xref_upsert(typed.where(F.col("type_found")), base_xref, content_types)
 
 
 def streaming_sync(
@@ -108,20 +100,13 @@ def streaming_sync(
     store_root: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep the xref current from both CRM streams: the latest change per
-    (model, id) wins whatever the arrival order, and each micro-batch commits
-    the xref it implies.  Returns the xref of the last committed batch."""
+    """Keep the xref current from both CRM streams: each micro-batch commits
+    its lookup winners once, and the latest change per (model, id) wins
+    whatever the arrival order.  Returns the xref the committed batches imply."""
     store, checkpoint = _stream_setup(spark, "stream-sync", store_root)
-    handler = _XrefSync(read_table(spark, folder, "app_xref"), read_table(spark, folder, "app_content_type"))
     stream = st.crm_change_stream(spark, folder, as_utc(since), max_files_per_trigger=max_files_per_trigger)
-    st.run_stream(stream, st.BatchCommitter(store, ["lookup_state", "xref"], handler, "stream-sync"), checkpoint)
-    view = store.read_table("xref", XREF_VIEW_SCHEMA)
-    if view is None:
-        return mg.xref_upsert(
-            lk.resolve_content_type(local_rows(spark, [], LOOKUP_STATE_SCHEMA), read_table(spark, folder, "app_content_type")).where("type_found"),
-            read_table(spark, folder, "app_xref"),
-        )
-    return view
+    st.run_stream(stream, st.BatchCommitter(store, ["lookup_delta"], _XrefSync(), "stream-sync"), checkpoint)
+    return synced_xref(spark, store, read_table(spark, folder, "app_xref"), read_table(spark, folder, "app_content_type"))
 
 
 STREAMING_SYNC_SQL = f"""
@@ -149,26 +134,29 @@ FROM app_xref x FULL OUTER JOIN m ON x.object_id = m.id AND x.content_type_id =
 
 
 class _TargetSync:
-    def __init__(self, targets: dict[str, DataFrame]):
-        self.targets = targets
+    """Per batch: the winning change per (model, integer key) among its rows."""
 
     def __call__(self, batch: DataFrame, batch_id: int, store: RunStore, run_id: str) -> None:
         keyed = batch.withColumn("key_value", integer_key("id")).where(F.col("key_value").isNotNull())
-        prev = store.read_table("key_state", KEY_STATE_SCHEMA)
-        state = st.fold_latest(prev, keyed, ["model", "key_value"], ["lastmodifieddate", "salesforce_id"], [])
-        store.write_table("key_state", run_id, state)
-        saved = store.read_table("key_state", KEY_STATE_SCHEMA, run_id=run_id)
-        parts = []
-        for model, base in self.targets.items():
-            winners = saved.where(F.col("model") == model)
-            nxt = mg.update_by_key(
-                base.withColumn("last_modified", F.lit(None).cast("timestamp")),
-                winners,
-                {"id": "key_value"},
-                {"salesforce_id": "salesforce_id", "last_modified": "lastmodifieddate"},
-            )
-            parts.append(nxt.select(F.lit(model).alias("target"), "id", "name", "salesforce_id", "last_modified"))
-        reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(store.table_path("targets", run_id))
+        delta = st.fold_latest(None, keyed, ["model", "key_value"], ["lastmodifieddate", "salesforce_id"], [])
+        store.write_table("key_delta", run_id, delta)
+
+
+def synced_targets(spark: SparkSession, store: RunStore, targets: dict[str, DataFrame]) -> DataFrame:
+    """The organisation and domain rows the committed batches imply."""
+    deltas = st.committed_deltas(store, "key_delta", KEY_STATE_SCHEMA)
+    rows = deltas if deltas is not None else local_rows(spark, [], KEY_STATE_SCHEMA)
+    state = st.fold_latest(None, rows, ["model", "key_value"], ["lastmodifieddate", "salesforce_id"], [])
+    parts = []
+    for model, base in targets.items():
+        nxt = mg.update_by_key(
+            base.withColumn("last_modified", F.lit(None).cast("timestamp")),
+            state.where(F.col("model") == model),
+            {"id": "key_value"},
+            {"salesforce_id": "salesforce_id", "last_modified": "lastmodifieddate"},
+        )
+        parts.append(nxt.select(F.lit(model).alias("target"), "id", "name", "salesforce_id", "last_modified"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def streaming_target_update(
@@ -187,15 +175,8 @@ def streaming_target_update(
         DOMAIN.model: read_table(spark, folder, "app_domain"),
     }
     stream = st.crm_change_stream(spark, folder, as_utc(since), max_files_per_trigger=max_files_per_trigger)
-    st.run_stream(stream, st.BatchCommitter(store, ["key_state", "targets"], _TargetSync(targets), "stream-targets"), checkpoint)
-    view = store.read_table("targets", TARGET_VIEW_SCHEMA)
-    if view is None:
-        parts = [
-            t.select(F.lit(m).alias("target"), "id", "name", "salesforce_id", F.lit(None).cast("timestamp").alias("last_modified"))
-            for m, t in targets.items()
-        ]
-        return reduce(DataFrame.unionByName, parts)
-    return view
+    st.run_stream(stream, st.BatchCommitter(store, ["key_delta"], _TargetSync(), "stream-targets"), checkpoint)
+    return synced_targets(spark, store, targets)
 
 
 def _target_update_sql(model: str, table: str, target: str) -> str:

@@ -1,14 +1,16 @@
 """Continuous sync with Structured Streaming.
 
 Both CRM exports are read as file streams.  Each micro-batch is handled in
-``foreachBatch``: its rows are folded into a state table keyed like the
-target (latest change wins, by LastModifiedDate then CRM id), the state and
-the derived target are written under the batch id, and a commit marker for
-the batch is written last.  The fold is a ``max`` over (time, id), so it is
-commutative and idempotent: batches may arrive in any order and a replayed
-batch (at-least-once delivery) leaves the state as it was.  A batch whose
-marker exists is skipped outright.  Progress lives in the stream's
-``checkpointLocation``, so a restarted stream resumes where it stopped.
+``foreachBatch``: its rows are reduced to one winner per target key (latest
+change wins, by LastModifiedDate then CRM id), that delta is written under
+the batch id, and a commit marker for the batch is written last.  A batch
+costs what its own rows cost, whatever the size of the state.  The state is
+the fold of every committed delta with the same ``max`` over (time, id),
+which is commutative and idempotent: batches may arrive in any order, and a
+replayed batch (at-least-once delivery) rewrites its own delta with the same
+rows.  A batch whose marker exists is skipped outright.  Progress lives in
+the stream's ``checkpointLocation``, so a restarted stream resumes where it
+stopped.
 """
 
 from __future__ import annotations
@@ -93,6 +95,14 @@ def run_stream(stream: DataFrame, committer: BatchCommitter, checkpoint_location
     query.awaitTermination()
 
 
+def committed_deltas(store: RunStore, table: str, schema: T.StructType) -> DataFrame | None:
+    """Every committed batch's delta of ``table`` (None before the first)."""
+    runs = [r["run_id"] for r in store.commit_records() if r["run_id"].startswith("batch-") and table in r["tables"]]
+    if not runs:
+        return None
+    return store.spark.read.schema(schema).parquet(*[store.table_path(table, r) for r in sorted(runs)])
+
+
 def committed_batches(store: RunStore) -> list[str]:
     """Run ids of committed batches (one small row per batch)."""
     rows = store.commits().where(F.col("run_id").startswith("batch-")).select("run_id").collect()
