@@ -75,6 +75,14 @@ def _lookup_rows(batch: DataFrame) -> DataFrame:
     return batch.where(has_text_key("id") & ~lk.too_long()).select("model", "id", "lastmodifieddate", "salesforce_id")
 
 
+def _compact_lookup(store: RunStore) -> None:
+    st.compact_deltas(store, "lookup_delta", LOOKUP_STATE_SCHEMA, ["model", "id"], ["lastmodifieddate", "salesforce_id"])
+
+
+def _compact_keys(store: RunStore) -> None:
+    st.compact_deltas(store, "key_delta", KEY_STATE_SCHEMA, ["model", "key_value"], ["lastmodifieddate", "salesforce_id"])
+
+
 class _XrefSync:
     """Per batch: the winning lookup row per (model, id) among its rows."""
 
@@ -99,13 +107,17 @@ def streaming_sync(
     since: dt.datetime | str = FULL_REFRESH_SINCE,
     store_root: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Keep the xref current from both CRM streams: each micro-batch commits
     its lookup winners once, and the latest change per (model, id) wins
     whatever the arrival order.  Returns the xref the committed batches imply."""
     store, checkpoint = _stream_setup(spark, "stream-sync", store_root)
     stream = st.crm_change_stream(spark, folder, as_utc(since), max_files_per_trigger=max_files_per_trigger)
-    st.run_stream(stream, st.BatchCommitter(store, ["lookup_delta"], _XrefSync(), "stream-sync"), checkpoint)
+    committer = st.BatchCommitter(
+        store, ["lookup_delta"], _XrefSync(), "stream-sync", compact=_compact_lookup, compact_every=compact_every
+    )
+    st.run_stream(stream, committer, checkpoint)
     return synced_xref(spark, store, read_table(spark, folder, "app_xref"), read_table(spark, folder, "app_content_type"))
 
 
@@ -165,6 +177,7 @@ def streaming_target_update(
     since: dt.datetime | str = FULL_REFRESH_SINCE,
     store_root: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Keep organisation and domain targets current from both CRM streams;
     per integer key the change with the greatest time, then CRM id, wins, so
@@ -175,7 +188,10 @@ def streaming_target_update(
         DOMAIN.model: read_table(spark, folder, "app_domain"),
     }
     stream = st.crm_change_stream(spark, folder, as_utc(since), max_files_per_trigger=max_files_per_trigger)
-    st.run_stream(stream, st.BatchCommitter(store, ["key_delta"], _TargetSync(), "stream-targets"), checkpoint)
+    committer = st.BatchCommitter(
+        store, ["key_delta"], _TargetSync(), "stream-targets", compact=_compact_keys, compact_every=compact_every
+    )
+    st.run_stream(stream, committer, checkpoint)
     return synced_targets(spark, store, targets)
 
 

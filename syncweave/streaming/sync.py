@@ -67,11 +67,13 @@ class BatchCommitter:
     """Runs a batch function once per batch id and commits it with a marker.
 
     ``handle(batch_df, batch_id, store, run_id)`` writes the batch's outputs
-    under ``run_id``; the marker written after it makes them visible.
+    under ``run_id``; the marker written after it makes them visible.  Every
+    ``compact_every`` batches, ``compact(store)`` folds the deltas so far.
     """
 
-    def __init__(self, store: RunStore, tables: list[str], handle: Callable, kind: str):
+    def __init__(self, store: RunStore, tables: list[str], handle: Callable, kind: str, compact=None, compact_every: int = 50):
         self.store, self.tables, self.handle, self.kind = store, tables, handle, kind
+        self.compact, self.compact_every = compact, compact_every
 
     def run_id(self, batch_id: int) -> str:
         return f"batch-{batch_id:012d}"
@@ -82,6 +84,8 @@ class BatchCommitter:
             return
         self.handle(batch_df, batch_id, self.store, run_id)
         self.store.commit(run_id, self.tables, kind=self.kind)
+        if self.compact is not None and (batch_id + 1) % self.compact_every == 0:
+            self.compact(self.store)
 
 
 def run_stream(stream: DataFrame, committer: BatchCommitter, checkpoint_location: str) -> None:
@@ -96,11 +100,36 @@ def run_stream(stream: DataFrame, committer: BatchCommitter, checkpoint_location
 
 
 def committed_deltas(store: RunStore, table: str, schema: T.StructType) -> DataFrame | None:
-    """Every committed batch's delta of ``table`` (None before the first)."""
-    runs = [r["run_id"] for r in store.commit_records() if r["run_id"].startswith("batch-") and table in r["tables"]]
-    if not runs:
+    """The latest compacted base of ``table`` plus every committed batch delta
+    after it (None before the first batch)."""
+    records = store.commit_records()
+    bases = [r for r in records if r["kind"] == "compact" and f"{table}_base" in r["tables"]]
+    base = max(bases, key=lambda r: r["upto"]) if bases else None
+    runs = sorted(
+        r["run_id"]
+        for r in records
+        if r["run_id"].startswith("batch-") and table in r["tables"] and (base is None or r["run_id"] > base["upto"])
+    )
+    paths = [store.table_path(table, r) for r in runs]
+    if base is not None:
+        paths.append(store.table_path(f"{table}_base", base["run_id"]))
+    if not paths:
         return None
-    return store.spark.read.schema(schema).parquet(*[store.table_path(table, r) for r in sorted(runs)])
+    return store.spark.read.schema(schema).parquet(*paths)
+
+
+def compact_deltas(store: RunStore, table: str, schema: T.StructType, keys: list[str], order: list[str]) -> None:
+    """Fold the base and every delta after it into a new base, so readers
+    open one folder instead of one per batch.  The fold is the same
+    latest-wins ``max``, so the state read is unchanged."""
+    records = store.commit_records()
+    upto = max((r["run_id"] for r in records if r["run_id"].startswith("batch-") and table in r["tables"]), default=None)
+    rows = committed_deltas(store, table, schema)
+    if rows is None or upto is None:
+        return
+    run_id = f"compact-{upto}"
+    store.write_table(f"{table}_base", run_id, fold_latest(None, rows, keys, order, []))
+    store.commit(run_id, [f"{table}_base"], kind="compact", upto=upto)
 
 
 def committed_batches(store: RunStore) -> list[str]:

@@ -48,6 +48,13 @@ def test_streaming_sync_matches_batch_in_any_order(spark, data_dir, split_dir, s
     assert_same(got, duck(os.path.join(data_dir, "sf0.001")), streams.STREAMING_SYNC_SQL)
 
 
+def test_compacted_deltas_give_the_same_xref(spark, data_dir, split_dir, scratch_dir):
+    got = streams.streaming_sync(spark, split_dir, store_root=scratch_dir, max_files_per_trigger=1, compact_every=2)
+    kinds = [r["kind"] for r in RunStore(spark, scratch_dir).commit_records()]
+    assert "compact" in kinds
+    assert_same(got, duck(os.path.join(data_dir, "sf0.001")), streams.STREAMING_SYNC_SQL)
+
+
 def test_streaming_targets_match_batch_in_any_order(spark, data_dir, split_dir, scratch_dir):
     got = streams.streaming_target_update(spark, split_dir, store_root=scratch_dir, max_files_per_trigger=1)
     assert_same(got, duck(os.path.join(data_dir, "sf0.001")), streams.STREAMING_TARGET_UPDATE_SQL)
