@@ -1,8 +1,8 @@
 """Counts and reconciliation checks of a sync run.
 
-All counts are global aggregates (map-side partial counts, one tiny
-shuffle), computed from the same plans the merge writes, so a report never
-needs the data on the driver.
+All counts are aggregates with a map-side partial step, computed from the
+same plans the merge writes, so a report never needs the data on the
+driver; no distinct aggregation is used, so no group is ever gathered whole.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncweave.functions.keys import integer_key
+from syncweave.operators.lookup import too_long
 from syncweave.operators.merge import winners_by_integer_key
 
 
@@ -77,24 +78,28 @@ def reconcile_counts(keyed: DataFrame, typed_staged: DataFrame, matches: DataFra
     ``matches`` the deduplicated rows with ``sso_id`` per matching xref row
     and ``type_found``.  Failed checks are reported with ``ok`` false.
     """
-    from syncweave.operators.lookup import too_long
-
-    matched = F.col("sso_id").isNotNull()
+    # One row per deduplicated lookup row with the number of xref rows it
+    # matched: plain counts, no distinct aggregation over a hot group.
+    per_row = matches.groupBy("model", "id").agg(
+        F.count("sso_id").alias("_k"), F.max(F.col("type_found").cast("int")).alias("_t")
+    )
+    merge = per_row.agg(
+        _count_if(F.col("_k") > 0).alias("updated_expected"),
+        F.coalesce(F.sum(F.when(F.col("_t") == 1, F.col("_k"))), F.lit(0)).cast("bigint").alias("updated_actual"),
+        _count_if(F.col("_k") == 0).alias("inserted_expected"),
+        _count_if((F.col("_k") == 0) & (F.col("_t") == 1)).alias("inserted_actual"),
+    ).select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("updated").alias("check_name"), F.col("updated_expected").alias("expected"), F.col("updated_actual").alias("actual")),
+                F.struct(F.lit("inserted").alias("check_name"), F.col("inserted_expected").alias("expected"), F.col("inserted_actual").alias("actual")),
+            )
+        )
+    )
     checks = [
         _check("staged", keyed, F.count(F.lit(1)), _count_if(~too_long())),
         _check("content_typed", typed_staged, F.count(F.lit(1)), _count_if(F.col("type_found"))),
-        _check(
-            "updated",
-            matches,
-            F.count_distinct(F.when(matched, F.struct("model", "id"))),
-            _count_if(matched & F.col("type_found")),
-        ),
-        _check(
-            "inserted",
-            matches,
-            F.count_distinct(F.struct("model", "id")) - F.count_distinct(F.when(matched, F.struct("model", "id"))),
-            _count_if(~matched & F.col("type_found")),
-        ),
+        merge,
     ]
     out = reduce(DataFrame.unionByName, checks)
     return out.select(

@@ -60,6 +60,9 @@ class RunStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commit markers seen so far; with a single writer per store only
+        # this instance adds markers, so the folder is listed once.
+        self._records: list[dict] | None = None
 
     # layout
     def table_path(self, table: str, run_id: str) -> str:
@@ -109,6 +112,8 @@ class RunStore:
         if not fs.rename(tmp, target):
             fs.delete(tmp, False)
             raise RuntimeError(f"could not commit run {run_id}")
+        if self._records is not None:
+            self._records.append(body)
 
     # reads
     def is_committed(self, run_id: str) -> bool:
@@ -116,6 +121,11 @@ class RunStore:
 
     def commit_records(self) -> list[dict]:
         """Every commit marker (one small JSON file per committed run)."""
+        if self._records is None:
+            self._records = self._load_records()
+        return list(self._records)
+
+    def _load_records(self) -> list[dict]:
         fs, folder = _fs(self.spark, f"{self.root}/commits")
         if not fs.exists(folder):
             return []
