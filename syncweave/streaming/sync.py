@@ -134,8 +134,7 @@ def compact_deltas(store: RunStore, table: str, schema: T.StructType, keys: list
 
 def committed_batches(store: RunStore) -> list[str]:
     """Run ids of committed batches (one small row per batch)."""
-    rows = store.commits().where(F.col("run_id").startswith("batch-")).select("run_id").collect()
-    return sorted(r["run_id"] for r in rows)
+    return sorted(r["run_id"] for r in store.commit_records() if r["run_id"].startswith("batch-"))
 
 
 # streaming extract: land each batch's rows exactly once
