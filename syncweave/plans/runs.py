@@ -148,6 +148,7 @@ def extract(
     store = ctx.store
     all_specs = specs + ((ORPHAN_ORGANISATION,) if include_orphans else ())
     landed: dict[str, DataFrame] = {}
+    counts: dict[str, int] = {}
     manifest: list[dict] = []
     for spec in all_specs:
         lower = since.get(spec.entity, FULL_REFRESH_SINCE)
@@ -157,7 +158,10 @@ def extract(
         else:
             frame = change_set(spark, ctx.folder, spec, lower, vis)
         path = store.landing_path(run_id, spec.entity)
-        write_csv(frame, path)
+        # Count while landing: the run statistics come from the write itself.
+        seen = Observation(f"landed_{spec.entity}_{run_id}".replace("-", "_"))
+        write_csv(frame.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+        counts[spec.entity] = int(seen.get["rows"])
         landed[spec.entity] = read_csv(spark, path, cs.change_set_schema(spec))
         if spec.join_fields:
             manifest.append(
@@ -175,8 +179,6 @@ def extract(
         write_csv(cs.build_lookup([landed[s.entity] for s in specs]), lookup_path)
     for m in manifest:
         m["lookup_file"] = lookup_path
-    counts_df = audit.run_counts(landed, epoch_text(F.lit(now)))
-    counts = {r["entity"]: int(r["records"]) for r in counts_df.collect()}
     ctx.stats.write(
         local_rows(spark, [(e, n) for e, n in counts.items()], _COUNT_SCHEMA).withColumn(
             "as_at_datetime", epoch_text(F.lit(now))
