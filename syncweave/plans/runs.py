@@ -76,7 +76,8 @@ _COUNT_SCHEMA = T.StructType([T.StructField("entity", T.StringType()), T.StructF
 
 
 class RunInterrupted(RuntimeError):
-    """Raised by a test hook to stop a run before its commit marker."""
+    """A run stopped on purpose before its commit marker (``before_commit``
+    hooks, a backfill's ``stop_after``)."""
 
 
 @dataclass
@@ -253,6 +254,8 @@ def apply(
     point.  ``before_commit`` is called just before the commit marker.
     """
     spark, store, run_id = ctx.spark, ctx.store, run.run_id
+    if null_out and any(run.since.get(m["entity"]) != FULL_REFRESH_SINCE for m in run.manifest):
+        raise ValueError("null-out is allowed only for a run extracted from the full-refresh point")
     if store.is_committed(run_id):
         return ApplyResult(run_id, [], store.landing_path(run_id, "reconcile"), store.landing_path(run_id, "rejects"))
     summary: list[tuple] = []

@@ -86,3 +86,10 @@ def test_stopped_backfill_resumes_at_first_uncommitted_window(spark, data_dir, s
     assert resumed == clean
     assert partial != clean
     assert max(r[4] for r in partial) == bf.windows(FULL_REFRESH_SINCE, step, NOW)[4][1].replace(tzinfo=None)
+
+
+def test_null_out_is_refused_outside_a_full_refresh(spark, data_dir, scratch_dir):
+    ctx = jobs.sync_context(spark, os.path.join(data_dir, "sf0.001"), scratch_dir)
+    run = runs.extract(ctx, NOW)
+    with pytest.raises(ValueError, match="full-refresh"):
+        runs.apply(ctx, run, null_out=True)
