@@ -83,12 +83,20 @@ def _compact_keys(store: RunStore) -> None:
     st.compact_deltas(store, "key_delta", KEY_STATE_SCHEMA, ["model", "key_value"], ["lastmodifieddate", "salesforce_id"])
 
 
+def _compact_both(store: RunStore) -> None:
+    _compact_lookup(store)
+    _compact_keys(store)
+
+
 class _XrefSync:
-    """Per batch: the winning lookup row per (model, id) among its rows."""
+    """Per batch: the winning lookup row per (model, id) among its rows, and
+    the winning change per integer key for the organisation and domain
+    targets, which follow the same latest-wins rule."""
 
     def __call__(self, batch: DataFrame, batch_id: int, store: RunStore, run_id: str) -> None:
         delta = st.fold_latest(None, _lookup_rows(batch), ["model", "id"], ["lastmodifieddate", "salesforce_id"], [])
         store.write_table("lookup_delta", run_id, delta)
+        _TargetSync()(batch, batch_id, store, run_id)
 
 
 def synced_xref(spark: SparkSession, store: RunStore, base_xref: DataFrame, content_types: DataFrame) -> DataFrame:
@@ -110,12 +118,14 @@ def streaming_sync(
     compact_every: int = 50,
 ) -> DataFrame:
     """Keep the xref current from both CRM streams: each micro-batch commits
-    its lookup winners once, and the latest change per (model, id) wins
-    whatever the arrival order.  Returns the xref the committed batches imply."""
+    its lookup winners (and its target-key winners) once, and the latest
+    change per (model, id) wins whatever the arrival order.  Returns the xref
+    the committed batches imply; ``synced_targets`` reads the targets from
+    the same store."""
     store, checkpoint = _stream_setup(spark, "stream-sync", store_root)
     stream = st.crm_change_stream(spark, folder, as_utc(since), max_files_per_trigger=max_files_per_trigger)
     committer = st.BatchCommitter(
-        store, ["lookup_delta"], _XrefSync(), "stream-sync", compact=_compact_lookup, compact_every=compact_every
+        store, ["lookup_delta", "key_delta"], _XrefSync(), "stream-sync", compact=_compact_both, compact_every=compact_every
     )
     st.run_stream(stream, committer, checkpoint)
     return synced_xref(spark, store, read_table(spark, folder, "app_xref"), read_table(spark, folder, "app_content_type"))

@@ -127,7 +127,7 @@ def compact_deltas(store: RunStore, table: str, schema: T.StructType, keys: list
     rows = committed_deltas(store, table, schema)
     if rows is None or upto is None:
         return
-    run_id = f"compact-{upto}"
+    run_id = f"compact-{table}-{upto}"
     store.write_table(f"{table}_base", run_id, fold_latest(None, rows, keys, order, []))
     store.commit(run_id, [f"{table}_base"], kind="compact", upto=upto)
 

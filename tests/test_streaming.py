@@ -48,6 +48,16 @@ def test_streaming_sync_matches_batch_in_any_order(spark, data_dir, split_dir, s
     assert_same(got, duck(os.path.join(data_dir, "sf0.001")), streams.STREAMING_SYNC_SQL)
 
 
+def test_streaming_sync_keeps_targets_with_the_same_rule(spark, data_dir, split_dir, scratch_dir):
+    streams.streaming_sync(spark, split_dir, store_root=scratch_dir, max_files_per_trigger=1)
+    targets = {
+        "organisation": read_table(spark, split_dir, "app_organisation"),
+        "domain": read_table(spark, split_dir, "app_domain"),
+    }
+    got = streams.synced_targets(spark, RunStore(spark, scratch_dir), targets)
+    assert_same(got, duck(os.path.join(data_dir, "sf0.001")), streams.STREAMING_TARGET_UPDATE_SQL)
+
+
 def test_compacted_deltas_give_the_same_xref(spark, data_dir, split_dir, scratch_dir):
     got = streams.streaming_sync(spark, split_dir, store_root=scratch_dir, max_files_per_trigger=1, compact_every=2)
     kinds = [r["kind"] for r in RunStore(spark, scratch_dir).commit_records()]
