@@ -32,3 +32,13 @@ def has_text_key(col: Column | str) -> Column:
     """The lookup keeps ids as text; only null and '' count as no key."""
     raw = F.col(col) if isinstance(col, str) else col
     return raw.isNotNull() & (raw != "")
+
+
+def host_name(col: Column | str) -> Column:
+    """A domain name as a bare host: trimmed, lower case, without a scheme,
+    path, trailing dots or a leading ``www.``."""
+    text = F.lower(F.trim(F.col(col) if isinstance(col, str) else col))
+    text = F.regexp_replace(text, r"^[a-z][a-z0-9+.-]*://", "")
+    text = F.regexp_replace(text, r"/.*$", "")
+    text = F.regexp_replace(text, r"\.+$", "")
+    return F.regexp_replace(text, r"^www\.", "")

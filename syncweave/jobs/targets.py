@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncweave.functions.keys import host_name, integer_key
 from syncweave.jobs import sqlparts as q
 from syncweave.jobs.params import as_utc
 from syncweave.operators import audit
@@ -280,3 +281,40 @@ SALESFORCE_ID_HEALTH_SQL = (
     + "\nUNION ALL\n"
     + _health_sql("domain", "crm_domain", "app_domain")
 )
+
+
+def domain_name_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Current CRM domains whose host name, normalised, differs from the name
+    of the application domain their key names (the latest record per key)."""
+    ensure_utc(spark)
+    images = current(spark, folder, DOMAIN, keep=())
+    keyed = images.select(
+        integer_key("external_id__c").alias("key_value"), "Id", "Name", "LastModifiedDate"
+    ).where(F.col("key_value").isNotNull())
+    winners = keyed.groupBy("key_value").agg(F.max(F.struct("LastModifiedDate", "Id", "Name")).alias("_w")).select(
+        "key_value", F.col("_w.Id").alias("salesforce_id"), F.col("_w.Name").alias("crm_name")
+    )
+    app = read_table(spark, folder, "app_domain").select(F.col("id").alias("key_value"), F.col("name").alias("app_name"))
+    joined = winners.join(app, "key_value", "inner").withColumn("host", host_name("crm_name"))
+    return joined.where(~F.col("host").eqNullSafe(F.col("app_name"))).select(
+        "key_value", "salesforce_id", "crm_name", "host", "app_name"
+    )
+
+
+_HOST_SQL = (
+    "regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(trim(w.Name)), "
+    "'^[a-z][a-z0-9+.-]*://', ''), '/.*$', ''), '\\.+$', ''), '^www\\.', '')"
+)
+
+DOMAIN_NAME_MISMATCHES_SQL = f"""
+WITH
+cur AS ({q.current('crm_domain')}),
+k AS (SELECT Id, Name, LastModifiedDate, {q.int_key('external_id__c')} AS key_value FROM cur),
+w AS (
+  SELECT * FROM k WHERE key_value IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key_value ORDER BY LastModifiedDate DESC, Id DESC, Name DESC) = 1
+),
+j AS (SELECT w.key_value, w.Id AS salesforce_id, w.Name AS crm_name, {_HOST_SQL} AS host, a.name AS app_name
+      FROM w JOIN app_domain a ON a.id = w.key_value)
+SELECT * FROM j WHERE host IS DISTINCT FROM app_name
+"""

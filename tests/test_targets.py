@@ -19,6 +19,7 @@ CASES = [
     (t.insert_unkeyed, t.INSERT_UNKEYED_SQL),
     (t.full_refresh_with_null_out, t.FULL_REFRESH_WITH_NULL_OUT_SQL),
     (t.salesforce_id_health, t.SALESFORCE_ID_HEALTH_SQL),
+    (t.domain_name_mismatches, t.DOMAIN_NAME_MISMATCHES_SQL),
 ]
 
 
