@@ -26,3 +26,17 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, scale, job, sql):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_manifest_lists_landed_files_and_fields(spark, data_dir):
+    rows = {m.model: m for m in r.extract_manifest(spark, os.path.join(data_dir, "sf0.001")).collect()}
+    assert set(rows) == {"organisation", "domain"}
+    assert rows["organisation"].entity == "organisation" and rows["domain"].entity == "domainRelation"
+    for row in rows.values():
+        assert row.files and all("run_id=" in f and f.endswith(".csv") for f in row.files)
+        assert all(os.path.exists(f.replace("file:", "")) for f in row.files)
+        assert (row.join_fields, row.update_fields) == (["id"], ["salesforce_id"])
+    assert rows["organisation"].null_fields == ["salesforce_id"]
+    assert rows["domain"].null_fields == ["salesforce_id", "salesforce_organisation_id"]
+    assert rows["organisation"].lookup_file == rows["domain"].lookup_file
+    assert "run_id=" in rows["domain"].lookup_file
