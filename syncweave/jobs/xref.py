@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncweave.functions.keys import integer_key
 from syncweave.jobs import sqlparts as q
 from syncweave.jobs.params import as_utc
 from syncweave.operators import audit
@@ -295,3 +296,21 @@ s AS (
 )
 SELECT * FROM s WHERE status <> 'exact'
 """
+
+
+def xref_noncanonical_object_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Xref rows whose object_id is an integer key in form but not canonical
+    decimal text (padding, leading zeros), so it can never equal an
+    application id; with the id it stands for."""
+    xref = read_table(spark, folder, "app_xref")
+    key = integer_key("object_id")
+    return xref.where(key.isNotNull() & (key.cast("string") != F.col("object_id"))).select(
+        "id", "object_id", "content_type_id", key.alias("key_value")
+    )
+
+
+XREF_NONCANONICAL_OBJECT_IDS_SQL = f"""
+SELECT id, object_id, content_type_id, {q.int_key('object_id')} AS key_value
+FROM app_xref
+WHERE {q.int_key('object_id')} IS NOT NULL AND CAST({q.int_key('object_id')} AS VARCHAR) <> object_id
+"""

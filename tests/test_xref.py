@@ -31,3 +31,15 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, scale, job, sql):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_noncanonical_object_ids_are_found(spark, tmp_path):
+    # Made-up xref rows: padded, zero-filled, canonical and non-numeric ids.
+    rows = [(1, "42", 7, None, None), (2, " 42", 7, None, None), (3, "0042", 9, None, None), (4, "x1", 7, None, None)]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, "id bigint, object_id string, content_type_id int, salesforce_id string, batch string").coalesce(1).write.parquet(
+        os.path.join(folder, "app_xref.parquet")
+    )
+    got = sorted((r.id, r.key_value) for r in x.xref_noncanonical_object_ids(spark, folder).collect())
+    assert got == [(2, 42), (3, 42)]
+
