@@ -8,6 +8,7 @@ what the run committed, read back from the store.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from syncweave.plans import runs
 from syncweave.plans.changes import change_set
 from syncweave.session import ensure_utc, new_workspace
 from syncweave.sources.files import read_csv, write_csv, write_json_pages
+from syncweave.sources.local import local_rows
 from syncweave.spec import DEFAULT_NOW, DOMAIN, FULL_REFRESH_SINCE, LIVE_SPECS, ORGANISATION, ORPHAN_ORGANISATION
 
 LIVE_ENTITIES = tuple(s.entity for s in LIVE_SPECS)
@@ -267,3 +269,57 @@ QUALIFY row_number() OVER (PARTITION BY model, id ORDER BY hi DESC, lmd DESC, sa
 
 
 BACKFILL_WINDOWS_SQL = _backfill_sql()
+
+
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("committed_at", T.StringType()),
+        T.StructField("tables", T.ArrayType(T.StringType())),
+    ]
+)
+
+
+def run_report(ctx: runs.SyncContext) -> DataFrame:
+    """One row per committed sync run of a store: its tables, the lookup rows
+    it quarantined by reason, and the reconciliation checks that failed."""
+    spark, store = ctx.spark, ctx.store
+    synced = [r for r in store.commit_records() if r["kind"] == "sync"]
+    base = local_rows(spark, [(r["run_id"], r["committed_at"], r["tables"]) for r in synced], REPORT_SCHEMA)
+    if not synced:
+        return base.select("run_id", "committed_at", "tables", F.lit(0).cast("bigint").alias("rejects_too_long"),
+                           F.lit(0).cast("bigint").alias("rejects_unknown_model"), F.lit(0).cast("bigint").alias("rejects_bad_key"),
+                           F.array().cast("array<string>").alias("failed_checks"))
+    rejects = reduce(
+        DataFrame.unionByName,
+        [spark.read.parquet(store.landing_path(r["run_id"], "rejects")).withColumn("run_id", F.lit(r["run_id"])) for r in synced],
+    ).groupBy("run_id").agg(
+        *[F.sum((F.col("reason") == reason).cast("long")).alias(f"rejects_{reason}") for reason in ("too_long", "unknown_model", "bad_key")]
+    )
+    checks = reduce(
+        DataFrame.unionByName,
+        [
+            spark.read.schema("check_name string, expected bigint, actual bigint, ok boolean")
+            .json(store.landing_path(r["run_id"], "reconcile"))
+            .withColumn("run_id", F.lit(r["run_id"]))
+            for r in synced
+        ],
+    ).groupBy("run_id").agg(F.sort_array(F.collect_list(F.when(~F.col("ok"), F.col("check_name")))).alias("failed_checks"))
+    out = base.join(rejects, "run_id", "left").join(checks, "run_id", "left")
+    return out.select(
+        "run_id",
+        "committed_at",
+        "tables",
+        *[F.coalesce(F.col(f"rejects_{x}"), F.lit(0)).cast("bigint").alias(f"rejects_{x}") for x in ("too_long", "unknown_model", "bad_key")],
+        F.coalesce(F.col("failed_checks"), F.array().cast("array<string>")).alias("failed_checks"),
+    )
+
+
+def sync_run_report(spark: SparkSession, folder: str, now: dt.datetime | str = DEFAULT_NOW) -> DataFrame:
+    """Run one full-refresh sync (as apply_changes) and report it: tables
+    committed, lookup rows quarantined by reason, failed reconciliation checks."""
+    ctx = sync_context(spark, folder)
+    since = {e: FULL_REFRESH_SINCE for e in LIVE_ENTITIES}
+    run = runs.extract(ctx, as_utc(now), since=since, visible_until=None)
+    runs.apply(ctx, run, checkpoint_entities=LIVE_ENTITIES)
+    return run_report(ctx)

@@ -40,3 +40,20 @@ def test_manifest_lists_landed_files_and_fields(spark, data_dir):
     assert rows["domain"].null_fields == ["salesforce_id", "salesforce_organisation_id"]
     assert rows["organisation"].lookup_file == rows["domain"].lookup_file
     assert "run_id=" in rows["domain"].lookup_file
+
+
+def test_run_report_counts_the_quarantined_rows(spark, data_dir):
+    from syncweave.jobs import xref as xj
+
+    folder = os.path.join(data_dir, "sf0.001")
+    report = r.sync_run_report(spark, folder).collect()
+    assert len(report) == 1
+    expected = {row["reason"]: row["count"] for row in xj.lookup_rejects(spark, folder).groupBy("reason").count().collect()}
+    got = report[0]
+    assert got.rejects_bad_key == expected.get("bad_key", 0)
+    assert got.rejects_too_long == expected.get("too_long", 0)
+    assert got.rejects_unknown_model == expected.get("unknown_model", 0)
+    failed = {c.check_name for c in xj.reconcile_counts(spark, folder).collect() if not c.ok}
+    assert set(got.failed_checks) == failed
+    assert set(got.tables) == {"organisation", "domain", "xref", "checkpoint"}
+
