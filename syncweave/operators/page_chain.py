@@ -78,8 +78,10 @@ def chain_positions(pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("pred"), F.col("file_key")).alias("anc"),
         F.when(F.col("pred").isNull(), 0).otherwise(1).alias("dist"),
     )
+    # The initial links reach one step back and round k doubles the reach, so
+    # k rounds cover any chain of up to 2^k + 1 pages.
     largest = nodes.groupBy(*RUN).count().agg(F.max("count")).first()[0] or 0
-    rounds = max(1, math.ceil(math.log2(largest + 1)) + 1)
+    rounds = math.ceil(math.log2(largest - 1)) if largest > 2 else 0
     state = reliable_checkpoint(state)
     for _ in range(rounds):
         hop = state.select(*RUN, F.col("file_key").alias("anc"), F.col("anc").alias("_anc2"), F.col("dist").alias("_d2"))
