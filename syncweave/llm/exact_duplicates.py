@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 from syncweave.llm.common import lower_ascii, read_parquet, saved, whole_text
 from syncweave.session import new_workspace
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore."
+_ON_DISK = {
+    f"{_STATE}providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else every partition of the state reserves some megabytes of disk ahead.
+    f"{_STATE}rocksdb.allowFAllocate": "false",
+}
 
 
 def text_digest(text: Column) -> Column:
@@ -55,8 +59,9 @@ def track_copies(arrivals: DataFrame, checkpoint: str, groups: str) -> None:
     changed = arrivals.groupBy("digest").agg(
         F.max(F.struct("id", "locator")).alias("holder"), F.count(F.lit(1)).alias("copies")
     )
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in _ON_DISK}
+    for name, value in _ON_DISK.items():
+        spark.conf.set(name, value)
     try:
         query = (
             changed.writeStream.outputMode("update")
@@ -67,7 +72,8 @@ def track_copies(arrivals: DataFrame, checkpoint: str, groups: str) -> None:
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(_STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def _differing(located: DataFrame, hits: DataFrame) -> DataFrame:
