@@ -104,16 +104,20 @@ def fit_words(toxic: list[str], clean: dict[str, int]) -> WordModel:
     """A linear machine on Nyström features; clean words weigh more the more documents hold them."""
     bad, good = ([f"^{w}"[:WINDOW] for w in words] for words in (toxic, clean))
     landmarks = list(dict.fromkeys(bad[:TOXIC_LANDMARKS] + good[:CLEAN_LANDMARKS]))
-    vectors = [_vector(mark) for mark in landmarks]
-    kernel = np.column_stack([_weigh(bad + good, v) for v in vectors])
-    values, axes = np.linalg.eigh(np.column_stack([_weigh(landmarks, v) for v in vectors]))
+    # A landmark's vector takes megabytes, so it is made again where it is needed.
+    kernel = np.column_stack([_weigh(landmarks + bad + good, _vector(mark)) for mark in landmarks])
+    values, axes = np.linalg.eigh(kernel[: len(landmarks)])
+    kernel = kernel[len(landmarks) :]
     usable = values > 1e-6
     whiten = axes[:, usable] / np.sqrt(values[usable])
     features = np.column_stack([kernel @ whiten, np.ones(len(kernel))])
     sign = np.repeat([1.0, -1.0], [len(bad), len(good)])
     weight = np.concatenate([np.full(len(bad), len(good) / len(bad)), 1 + np.log(list(clean.values()))])
     plane = _squared_hinge(features, sign, weight)
-    return WordModel(np.tensordot(whiten @ plane[:-1], np.stack(vectors), axes=1), plane[-1])
+    weights = np.zeros(CLASSES**3)
+    for share, mark in zip(whiten @ plane[:-1], landmarks, strict=True):
+        weights += share * _vector(mark)
+    return WordModel(weights, plane[-1])
 
 
 def _squared_hinge(x: np.ndarray, sign: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -214,12 +218,12 @@ def _logistic(values: np.ndarray, toxic: np.ndarray) -> list[float]:
     return line.tolist()
 
 
-def with_toxicity(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, to every row; a null or empty text is scored as one without words."""
+def with_toxicity(documents: DataFrame, model: Model, text: str = "text", name: str = "toxicity") -> DataFrame:
+    """Add a column ``name``, from 0 to 1, to every row; a null or empty text is scored as one without words."""
     *slopes, offset = model.line
-    scored = documents.withColumn("toxicity", worst_words(documents.sparkSession, model.words)(words_of(whole_text(text))))
-    total = sum((F.col("toxicity")[i] * slope for i, slope in enumerate(slopes)), F.lit(offset))
-    return scored.withColumn("toxicity", 1 / (1 + F.exp(-total)))
+    scored = documents.withColumn(name, worst_words(documents.sparkSession, model.words)(words_of(whole_text(text))))
+    total = sum((F.col(name)[i] * slope for i, slope in enumerate(slopes)), F.lit(offset))
+    return scored.withColumn(name, 1 / (1 + F.exp(-total)))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
