@@ -227,7 +227,7 @@ SCHEDULED_SYNC_SQL = _apply_sql(_CK_ORG, _CK_DOM, q.NOW)
 def backfill_windows(
     spark: SparkSession,
     folder: str,
-    step_days: float = 30,
+    step_days: float = 30.0,
     now: dt.datetime | str = DEFAULT_NOW,
     store_root: str | None = None,
 ) -> DataFrame:

@@ -42,7 +42,7 @@ def landed_pages(raw: DataFrame) -> DataFrame:
         "http_status",
         is_error.alias("is_error"),
         page.alias("page"),
-        F.element_at(error, 1).alias("first_error"),
+        F.get(error, F.lit(0)).alias("first_error"),
     )
 
 

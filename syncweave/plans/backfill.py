@@ -10,9 +10,11 @@ images where the two agree, and take the top image per (Id, window).
 
 Each window's lookup rows land in their own partition; the window is applied
 when its commit marker (which carries its checkpoint) is written, in window
-order.  A stopped backfill resumes at the first window without a marker, and
-the backfill state - the latest window's row per (model, id) - is read from
-committed windows only.
+order.  Partitions and markers are named by the window's bounds, so a stopped
+backfill resumes at the first window without a marker, and one that goes on
+with a later end or another step reads every window that is new or longer.
+The backfill state - the latest window's row per (model, id) - is read from
+the committed windows asked for only.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ DELTA_SCHEMA = T.StructType(
         T.StructField("salesforce_id", T.StringType()),
         T.StructField("lastmodifieddate", T.TimestampType()),
         T.StructField("window_end", T.TimestampType()),
-        T.StructField("window", T.IntegerType()),
+        T.StructField("window", T.StringType()),
     ]
 )
 
@@ -88,19 +90,25 @@ def extracted_by_window(ctx: SyncContext, start: dt.datetime, step: dt.timedelta
         )
     rows = reduce(DataFrame.unionByName, parts).where(has_text_key("id"))
     best = F.max(F.struct("lastmodifieddate", "salesforce_id")).alias("_b")
-    hi_us = F.least(F.lit(start_us) + (F.col("window") + 1) * F.lit(step_us), F.lit(end_us))
+    lo_us = F.lit(start_us) + F.col("window") * F.lit(step_us)
+    hi_us = F.least(lo_us + F.lit(step_us), F.lit(end_us))
     return rows.groupBy("model", "id", "window").agg(best).select(
         "model",
         "id",
         F.col("_b.salesforce_id").alias("salesforce_id"),
         F.col("_b.lastmodifieddate").alias("lastmodifieddate"),
         F.timestamp_micros(hi_us).alias("window_end"),
-        "window",
+        F.concat_ws("-", lo_us.cast("string"), hi_us.cast("string")).alias("window"),
     )
 
 
-def _run_id(k: int) -> str:
-    return f"backfill-window-{k:06d}"
+def _name(window: tuple[dt.datetime, dt.datetime]) -> str:
+    """A window's name: its bounds in microseconds."""
+    return "-".join(str(_micros(bound)) for bound in window)
+
+
+def _run_id(name: str) -> str:
+    return f"backfill-window-{name}"
 
 
 def backfill(
@@ -116,8 +124,8 @@ def backfill(
     been committed in this call.
     """
     spark, store = ctx.spark, ctx.store
-    wins = windows(start, step, end)
-    todo = [k for k in range(len(wins)) if not store.is_committed(_run_id(k))]
+    wins = {_name(window): window for window in windows(start, step, end)}
+    todo = [name for name in wins if not store.is_committed(_run_id(name))]
     deltas = f"{store.root}/tables/backfill_delta"
     if todo:
         rows = extracted_by_window(ctx, start, step, end).where(F.col("window").isin(*todo))
@@ -128,18 +136,19 @@ def backfill(
             .parquet(deltas)
         )
     applied = 0
-    for k in todo:
-        store.commit(_run_id(k), ["backfill_delta"], kind="backfill", checkpoint=wins[k][1].isoformat(), window=str(k))
+    for name in todo:
+        until = wins[name][1].isoformat()
+        store.commit(_run_id(name), ["backfill_delta"], kind="backfill", checkpoint=until, window=name)
         applied += 1
-        if stop_after is not None and applied >= stop_after and k != todo[-1]:
-            raise RunInterrupted(f"stopped after window ending {wins[k][1].isoformat()}")
-    return backfill_state(ctx, len(wins))
+        if stop_after is not None and applied >= stop_after and name != todo[-1]:
+            raise RunInterrupted(f"stopped after window ending {until}")
+    return backfill_state(ctx, list(wins.values()))
 
 
-def backfill_state(ctx: SyncContext, n_windows: int) -> DataFrame:
+def backfill_state(ctx: SyncContext, wins: list[tuple[dt.datetime, dt.datetime]]) -> DataFrame:
     """The latest committed window's row per (model, id)."""
     store = ctx.store
-    done = [k for k in range(n_windows) if store.is_committed(_run_id(k))]
+    done = [name for name in map(_name, wins) if store.is_committed(_run_id(name))]
     deltas = f"{store.root}/tables/backfill_delta"
     if not done or not path_exists(ctx.spark, deltas):
         return local_rows(ctx.spark, [], DELTA_SCHEMA).drop("window")

@@ -145,6 +145,8 @@ def extract(
     run_id = run_id or new_run_id(now)
     if since is None:
         since = _bounds(ctx.checkpoints())
+    # An entity without a checkpoint starts where a full refresh does.
+    since = {spec.entity: FULL_REFRESH_SINCE for spec in specs} | since
     vis = now if visible_until == "now" else visible_until
     store = ctx.store
     all_specs = specs + ((ORPHAN_ORGANISATION,) if include_orphans else ())
@@ -201,7 +203,11 @@ def extract_summary(spark: SparkSession, run: ExtractRun, specs: tuple[EntitySpe
 
 
 def next_checkpoints(ctx: SyncContext, run: ExtractRun, extracted: tuple[str, ...]) -> DataFrame:
-    return advanced_checkpoints(ctx.checkpoints(), run.now, extracted).select(
+    """The stored checkpoints moved on, with a first one for entities that had none."""
+    stored = ctx.checkpoints()
+    started = ctx.spark.range(1).select(F.explode(F.array(*map(F.lit, extracted))).alias("entity"))
+    new = started.join(stored, "entity", "left_anti").withColumn("last_checked", F.lit(run.now))
+    return advanced_checkpoints(stored.unionByName(new), run.now, extracted).select(
         "entity", F.col("last_checked_after").alias("last_checked")
     )
 

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# Nulls are written as \N so that an empty string and a null stay apart.
+# Nulls are written as \N so that an empty string and a null stay apart.  Text
+# that starts with a backslash gets another one in front, so \N stays text.
 NULL_MARK = "\\N"
 
 CSV_WRITE_OPTIONS = {
@@ -50,13 +51,20 @@ CSV_READ_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Land a frame as CSV part files under ``path``, replacing earlier output."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    marked = {name: F.when(F.startswith(name, F.lit("\\")), F.concat(F.lit("\\"), name)).otherwise(F.col(name)) for name in _texts(df)}
+    df.withColumns(marked).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
     """Read landed CSV with its declared schema, never inferred types."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(paths)
+    landed = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(paths)
+    plain = {name: F.when(F.startswith(name, F.lit("\\")), F.substring(name, 2, 2**31 - 1)).otherwise(F.col(name)) for name in _texts(landed)}
+    return landed.withColumns(plain)
+
+
+def _texts(df: DataFrame) -> list[str]:
+    return [name for name, kind in df.dtypes if kind == "string"]
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:

@@ -26,5 +26,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # A glob lets the file source take either one file or a folder of parts.
-    return reader.parquet(table_path(folder, name) + "*")
+    # A glob lets the file source take either one file or a folder of parts; this one matches no other name.
+    path = table_path(folder, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -80,7 +80,7 @@ def test_stopped_backfill_resumes_at_first_uncommitted_window(spark, data_dir, s
     ctx = jobs.sync_context(spark, folder, os.path.join(scratch_dir, "resumed"))
     with pytest.raises(runs.RunInterrupted):
         bf.backfill(ctx, FULL_REFRESH_SINCE, step, NOW, stop_after=5)
-    partial = spark_rows(bf.backfill_state(ctx, len(bf.windows(FULL_REFRESH_SINCE, step, NOW))))
+    partial = spark_rows(bf.backfill_state(ctx, bf.windows(FULL_REFRESH_SINCE, step, NOW)))
     resumed = spark_rows(bf.backfill(ctx, FULL_REFRESH_SINCE, step, NOW))
     clean = spark_rows(bf.backfill(jobs.sync_context(spark, folder, os.path.join(scratch_dir, "clean")), FULL_REFRESH_SINCE, step, NOW))
     assert resumed == clean
