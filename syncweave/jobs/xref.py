@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncweave.functions.keys import integer_key
 from syncweave.jobs import sqlparts as q
 from syncweave.jobs.params import as_utc
 from syncweave.operators import audit
@@ -299,18 +298,37 @@ SELECT * FROM s WHERE status <> 'exact'
 
 
 def xref_noncanonical_object_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Xref rows whose object_id is an integer key in form but not canonical
-    decimal text (padding, leading zeros), so it can never equal an
-    application id; with the id it stands for."""
-    xref = read_table(spark, folder, "app_xref")
-    key = integer_key("object_id")
-    return xref.where(key.isNotNull() & (key.cast("string") != F.col("object_id"))).select(
-        "id", "object_id", "content_type_id", key.alias("key_value")
+    """Rows of the merged xref whose object_id is digits but not canonical
+    decimal text (outer blanks, leading zeros), so it can never equal an
+    application id; with the canonical text and whether the same content type
+    has a row of that text too.  The merge takes CRM keys as typed, so such
+    ids get in with a full refresh."""
+    return noncanonical_object_ids(xref_upsert(spark, folder))
+
+
+def noncanonical_object_ids(xref: DataFrame) -> DataFrame:
+    digits = F.trim("object_id")
+    canonical = F.regexp_replace(digits, "^0+(?=[0-9])", "")
+    odd = xref.where(digits.rlike("^[0-9]+$") & (canonical != F.col("object_id"))).withColumn("canonical_object_id", canonical)
+    held = xref.select(
+        F.col("object_id").alias("canonical_object_id"), "content_type_id", F.lit(True).alias("canonical_exists")
+    ).distinct()
+    return odd.join(held, ["canonical_object_id", "content_type_id"], "left").select(
+        "id",
+        "object_id",
+        "content_type_id",
+        "salesforce_id",
+        "canonical_object_id",
+        F.coalesce("canonical_exists", F.lit(False)).alias("canonical_exists"),
     )
 
 
 XREF_NONCANONICAL_OBJECT_IDS_SQL = f"""
-SELECT id, object_id, content_type_id, {q.int_key('object_id')} AS key_value
-FROM app_xref
-WHERE {q.int_key('object_id')} IS NOT NULL AND CAST({q.int_key('object_id')} AS VARCHAR) <> object_id
+WITH merged AS ({XREF_UPSERT_SQL}),
+c AS (SELECT *, regexp_replace(trim(object_id), '^0+([0-9])', '\\1') AS canonical_object_id FROM merged
+      WHERE regexp_full_match(trim(object_id), '[0-9]+'))
+SELECT id, object_id, content_type_id, salesforce_id, canonical_object_id,
+       EXISTS (SELECT 1 FROM merged m WHERE m.content_type_id = c.content_type_id
+               AND m.object_id = c.canonical_object_id) AS canonical_exists
+FROM c WHERE canonical_object_id <> object_id
 """

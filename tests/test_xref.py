@@ -23,6 +23,7 @@ CASES = [
     (x.xref_key_duplicates, x.XREF_KEY_DUPLICATES_SQL),
     (x.xref_dangling_objects, x.XREF_DANGLING_OBJECTS_SQL),
     (x.xref_stale_ids, x.XREF_STALE_IDS_SQL),
+    (x.xref_noncanonical_object_ids, x.XREF_NONCANONICAL_OBJECT_IDS_SQL),
 ]
 
 
@@ -33,13 +34,9 @@ def test_matches_reference_sql(spark, data_dir, scale, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
 
 
-def test_noncanonical_object_ids_are_found(spark, tmp_path):
+def test_noncanonical_object_ids_are_found(spark):
     # Made-up xref rows: padded, zero-filled, canonical and non-numeric ids.
-    rows = [(1, "42", 7, None, None), (2, " 42", 7, None, None), (3, "0042", 9, None, None), (4, "x1", 7, None, None)]
-    folder = str(tmp_path)
-    spark.createDataFrame(rows, "id bigint, object_id string, content_type_id int, salesforce_id string, batch string").coalesce(1).write.parquet(
-        os.path.join(folder, "app_xref.parquet")
-    )
-    got = sorted((r.id, r.key_value) for r in x.xref_noncanonical_object_ids(spark, folder).collect())
-    assert got == [(2, 42), (3, 42)]
-
+    ids = ["42", " 42 ", "0042", "x1", "0", "000", "42.0", "-1", "0" * 40 + "7"]
+    rows = spark.createDataFrame([(i, key, 7, None) for i, key in enumerate(ids)], "id bigint, object_id string, content_type_id int, salesforce_id string")
+    got = {r.id: (r.canonical_object_id, r.canonical_exists) for r in x.noncanonical_object_ids(rows).collect()}
+    assert got == {1: ("42", True), 2: ("42", True), 5: ("0", True), 8: ("7", False)}
