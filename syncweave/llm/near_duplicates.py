@@ -30,6 +30,8 @@ SKETCH = 64
 # holds whole, and share at least 0.75 of their own.
 SHARED = 28
 WHOLE = 48
+# Shingles of more documents than this are common.
+COMMON = 100
 
 
 def shingles(text: Column) -> Column:
@@ -95,15 +97,54 @@ def _with_leaders(lists: DataFrame) -> DataFrame:
     return pairs.select(F.col("id").alias("a"), F.col("leader.id").alias("b")).where("a != b").distinct()
 
 
-def _still_apart(lists: DataFrame, found: DataFrame) -> DataFrame:
-    """All pairs of a list's members that are in different components."""
+def _mixed(lists: DataFrame) -> DataFrame:
+    """The lists whose members are in several components."""
+    ends = lists.groupBy("value").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+    return lists.join(ends.where("low < high").select("value"), "value", "left_semi")
+
+
+def _shared_shingles(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """All shingles of the given documents that occur in several components, with how many documents hold them."""
+    held = texts.join(broadcast_if_small(ids, 2_000_000), "id").withColumn("shingle", F.explode(shingles(F.col("text"))))
+    held = saved(held.select("id", "component_id", "n_shingles", "shingle"), "listed-shingles")
+    spread = held.groupBy("shingle").agg(
+        F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count(F.lit(1)).alias("documents")
+    )
+    return held.join(spread.where("low < high").select("shingle", "documents"), "shingle")
+
+
+def _still_apart(lists: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of a list's members that are in different components and may be alike.
+
+    Two alike documents share at least 3/7 of the sum of their shingles.  What
+    each has of common shingles limits what they can share of those; the rest
+    they must share in rare ones.  So pairs are found by their rare shingles,
+    whose lists are short, and in the long lists only when common shingles
+    alone can make them alike.  Documents that merely quote the same passage,
+    or differ from the same original in different places, never meet.
+    """
     tagged = lists.join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    ends = tagged.groupBy("value").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-    mixed = saved(tagged.join(ends.where("low < high").select("value"), "value", "left_semi"), "mixed-lists")
-    one, other = (mixed.select("value", F.struct("id", "n_shingles", "component_id").alias(n)) for n in ("x", "y"))
+    mixed = saved(_mixed(tagged), "mixed-lists")
+    ids = saved(mixed.select("id", "component_id", "n_shingles").distinct(), "listed")
+    shared = saved(_shared_shingles(ids, texts), "shared-shingles")
+    common = F.count(F.when(F.col("documents") > COMMON, 1)).alias("common")
+    members = shared.groupBy("id", "component_id", "n_shingles").agg(F.count(F.lit(1)).alias("shared"), common)
+    member = F.struct("id", "component_id", "n_shingles", "common")
+    members = saved(members.where("4 * shared >= 3 * n_shingles").select("id", member.alias("x")), "members")
+
     apart = (F.col("x.id") < F.col("y.id")) & (F.col("x.component_id") != F.col("y.component_id"))
-    pairs = one.join(other, "value").where(apart & _alike_in_size("x.n_shingles", "y.n_shingles"))
-    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    apart &= _alike_in_size("x.n_shingles", "y.n_shingles")
+    in_common = F.least("x.common", "y.common")
+    needed = 3 * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+
+    def met(rows: DataFrame, by: str, condition: Column) -> DataFrame:
+        listed = saved(rows.select("id", by).join(members, "id").select(by, "x"), "meeting")
+        return listed.join(listed.withColumnRenamed("x", "y"), by).where(condition)
+
+    by_rare = met(shared.where(F.col("documents") <= COMMON), "shingle", apart).groupBy("x", "y").agg(F.count(F.lit(1)).alias("rare"))
+    by_rare = by_rare.where(7 * (F.col("rare") + in_common) >= needed)
+    by_common = met(mixed, "value", apart & (7 * in_common >= needed))
+    return by_rare.select("x", "y").union(by_common.select("x", "y")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
 def _likely(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
@@ -133,7 +174,7 @@ def _links(sketched: DataFrame, texts: DataFrame) -> DataFrame:
     best = likely.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b"))
     links = saved(_confirmed(best, texts), "near-links")
     found = saved(components(links), "components")
-    for pairs in (lambda: _apart(likely, found), lambda: _likely(_still_apart(lists, found), sketched)):
+    for pairs in (lambda: _apart(likely, found), lambda: _likely(_still_apart(lists, found, texts), sketched)):
         links = saved(links.union(_confirmed(saved(pairs(), "pairs").select("a", "b"), texts)), "near-links")
         found = saved(components(links), "components")
     return found
