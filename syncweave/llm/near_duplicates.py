@@ -137,14 +137,19 @@ def _still_apart(lists: DataFrame, found: DataFrame, texts: DataFrame) -> DataFr
     in_common = F.least("x.common", "y.common")
     needed = 3 * (F.col("x.n_shingles") + F.col("y.n_shingles"))
 
-    def met(rows: DataFrame, by: str, condition: Column) -> DataFrame:
-        listed = saved(rows.select("id", by).join(members, "id").select(by, "x"), "meeting")
+    def met(rows: DataFrame, by: str, of: DataFrame, condition: Column) -> DataFrame:
+        listed = saved(rows.select("id", by).join(of, "id").select(by, "x"), "meeting")
         return listed.join(listed.withColumnRenamed("x", "y"), by).where(condition)
 
-    by_rare = met(shared.where(F.col("documents") <= COMMON), "shingle", apart).groupBy("x", "y").agg(F.count(F.lit(1)).alias("rare"))
+    by_rare = met(shared.where(F.col("documents") <= COMMON), "shingle", members, apart).groupBy("x", "y").agg(F.count(F.lit(1)).alias("rare"))
     by_rare = by_rare.where(7 * (F.col("rare") + in_common) >= needed)
-    by_common = met(mixed, "value", apart & (7 * in_common >= needed))
-    return by_rare.select("x", "y").union(by_common.select("x", "y")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    # A pair counts in the first list that holds both, not in each.
+    listed = mixed.groupBy("id").agg(F.collect_set("value").alias("values"))
+    with_lists = members.join(listed, "id").select("id", F.struct("x.*", "values").alias("x"))
+    first = F.array_min(F.array_intersect("x.values", "y.values")) == F.col("value")
+    by_common = met(mixed, "value", with_lists, apart & (7 * in_common >= needed) & first)
+    ends = [F.col("x.id").alias("a"), F.col("y.id").alias("b")]
+    return by_rare.select(*ends).union(by_common.select(*ends)).distinct()
 
 
 def _likely(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
