@@ -13,6 +13,8 @@ document, so copied and new text are both scored well.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,15 +24,15 @@ from pyspark.sql import types as T
 from syncweave.llm.common import WORD, lower_ascii, read_parquet, remainder, saved, whole_text
 
 FOLDS, HELD_OUT = 7, 2
-# 64 MB of bits in blocks of 1 MB; all bits of an n-gram lie in one block.
-BLOCKS, BLOCK_BITS = 64, 1 << 23
+# 32 MB of bits in blocks of 1 MB; all bits of an n-gram lie in one block.
+BLOCKS, BLOCK_BITS = 32, 1 << 23
 PROBES = 4
 # Eight bits an entry keep wrong answers near 2 in 100.
 ENTRIES = BLOCKS * BLOCK_BITS // 8
-# The steps at which a count is recorded: 1, 2, 3, 4, 6, 8, 11, 16, ... each about 1.4 times the last.
-SCALE = sorted({round(2 ** (i / 2)) for i in range(90)})
+# The steps at which a count is recorded, each about 1.4 times the last: 1, 2, 2, 3, 4, 6, 8, 12, 16, ...
+SCALE = [math.ceil(2 ** (i / 2) - 1e-6) for i in range(100)]
 # At most so many words have their exact counts at every worker.
-FREQUENT = 1_000_000
+FREQUENT = 500_000
 MIXTURES = (0.0, 0.1, 0.5, 0.9)
 # Word pairs whose hash is divisible by this show how many there are of each count.
 PROBED_SHARE = 64
@@ -57,7 +59,7 @@ def _counted(hashes: DataFrame) -> DataFrame:
 
 def _steps(times: Column) -> Column:
     """Entries that a count needs in the filter."""
-    return sum(((times >= step).cast("long") for step in SCALE[1:]), F.lit(1).cast("long"))
+    return F.floor(F.log2(times) * 2 + 1e-9) + 1
 
 
 def _least_count(counts: DataFrame, room: float, share: int = 1) -> int:
@@ -186,8 +188,9 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     counts = saved(_counted(texts.select(F.explode("tokens").alias("gram"))), "word-counts")
     all_tokens, distinct, entries = counts.agg(F.sum("times"), F.count(F.lit(1)), F.sum(_steps(F.col("times")))).first()
     steps = F.col("times") >= _frequent_from(counts)
-    frequent = counts.where(steps).orderBy("gram").toPandas() if all_tokens else None
-    words, times = (frequent[c].to_numpy(np.int64) for c in ("gram", "times")) if all_tokens else (np.zeros(0, np.int64),) * 2
+    frequent = counts.where(steps).toArrow()
+    order = np.argsort(frequent["gram"].to_numpy())
+    words, times = (frequent[column].to_numpy()[order] for column in ("gram", "times"))
     after = texts.select(F.explode(pairs(F.col("tokens"))).alias("gram"))
     shown = _counted(after.where(F.pmod("gram", F.lit(PROBED_SHARE)) == 0))
     least = _least_count(shown, ENTRIES - min(entries or 0, ENTRIES // 2), PROBED_SHARE)
