@@ -1,10 +1,14 @@
-"""Score texts with an n-gram model held in a log-frequency Bloom filter.
+"""Score texts with an n-gram model held in log-frequency Bloom filters.
 
-The filter keeps no n-grams, only bits: an n-gram seen c times is put in once
+A filter keeps no n-grams, only bits: an n-gram seen c times is put in once
 for every step of a rising scale up to c, and its count is read back by asking
 for one step after another until the answer is no.  Wrong answers are rare and
-only ever make a count too high.  The filter has a fixed size and goes to all
-workers; when a corpus has more word pairs than fit, the rarest stay out.
+only ever make a count too high.
+
+The model grows with the corpus, so no worker holds all of it.  Texts are dealt
+into batches and n-grams into parts.  Every batch asks every part once for each
+of its distinct n-grams, and says how often it has them itself; from that the
+part builds its filter, and then it answers.
 
 The probability of a word mixes its count after the word before it with its
 own count.  How much either counts is averaged over several mixtures for every
@@ -17,26 +21,22 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from syncweave.llm.common import WORD, lower_ascii, read_parquet, remainder, saved, whole_text
+from syncweave.llm.common import WORD, lower_ascii, read_parquet, remainder, whole_text
 
 FOLDS, HELD_OUT = 7, 2
-# 32 MB of bits in blocks of 1 MB; all bits of an n-gram lie in one block.
-BLOCKS, BLOCK_BITS = 32, 1 << 23
+# Each batch has about so much text, and each part of the model the n-grams of as much.
+PIECE_BYTES = 1 << 23
 PROBES = 4
-# Eight bits an entry keep wrong answers near 2 in 100.
-ENTRIES = BLOCKS * BLOCK_BITS // 8
+# Keeps wrong answers near 2 in 10,000.
+BITS_PER_ENTRY = 32
 # The steps at which a count is recorded, each about 1.4 times the last: 1, 2, 2, 3, 4, 6, 8, 12, 16, ...
 SCALE = [math.ceil(2 ** (i / 2) - 1e-6) for i in range(100)]
-# At most so many words have their exact counts at every worker.
-FREQUENT = 500_000
 MIXTURES = (0.0, 0.1, 0.5, 0.9)
-# Word pairs whose hash is divisible by this show how many there are of each count.
-PROBED_SHARE = 64
-ROWS = 2000
 
 
 def tokens(text: Column) -> Column:
@@ -45,174 +45,159 @@ def tokens(text: Column) -> Column:
     return F.transform(F.concat(words, F.array(F.lit(""))), lambda word: F.xxhash64(word))
 
 
-def pairs(token_hashes: Column) -> Column:
-    """Hashes of each token with the one before it; before the first stands an end."""
-    end = F.xxhash64(F.lit(""))
-    return F.transform(
-        token_hashes, lambda t, i: F.xxhash64(F.when(i == 0, end).otherwise(F.get(token_hashes, i - 1)), t)
-    )
-
-
-def _counted(hashes: DataFrame) -> DataFrame:
-    return hashes.groupBy("gram").agg(F.count(F.lit(1)).alias("times"))
-
-
-def _steps(times: Column) -> Column:
-    """Entries that a count needs in the filter."""
-    return F.floor(F.log2(times) * 2 + 1e-9) + 1
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    numbers = (numbers ^ (numbers >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return numbers ^ (numbers >> np.uint64(29))
 
 
-def _least_count(counts: DataFrame, room: float, share: int = 1) -> int:
-    """The smallest step so that all n-grams of at least that count fit into ``room`` entries."""
-    step = _steps(F.col("times")).alias("steps")
-    rows = counts.groupBy(step).agg((F.count(F.lit(1)) * share).alias("grams")).orderBy(F.desc("steps")).collect()
-    total, least = 0, SCALE[-1]
-    for row in rows:
-        total += row.steps * row.grams
-        if total > room:
-            break
-        least = SCALE[row.steps - 1]
-    return least
-
-
-def _bits(grams: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
-    """The block of each n-gram and its bits there for one step: (n,) and (n, PROBES)."""
-    mixed = grams.view(np.uint64) ^ np.uint64(step * 0x9E3779B97F4A7C15 % 2**64)
-    mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(29)
+def _places(grams: np.ndarray, step: int, size: int) -> np.ndarray:
+    """The bits of each n-gram for one step: (n, PROBES)."""
+    mixed = _mixed(grams.view(np.uint64) ^ np.uint64(step * 0x9E3779B97F4A7C15 % 2**64))
     stride = (mixed >> np.uint64(32)) | np.uint64(1)
-    places = (mixed[:, None] + stride[:, None] * np.arange(PROBES, dtype=np.uint64)) % np.uint64(BLOCK_BITS)
-    return (grams.view(np.uint64) % np.uint64(BLOCKS)).astype(np.int64), places.astype(np.int64)
+    return ((mixed[:, None] + stride[:, None] * np.arange(PROBES, dtype=np.uint64)) % np.uint64(size)).astype(np.int64)
 
 
-def _filled_block(rows: pa.Table) -> pa.Table:
-    grams, times = rows["gram"].to_numpy(), rows["times"].to_numpy()
-    bits = np.zeros(BLOCK_BITS, bool)
+def build_filter(grams: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The filter of n-grams and their counts, as bytes; it is as large as its entries need."""
+    entries = int(np.searchsorted(SCALE, times, side="right").sum())
+    bits = np.zeros(8 * math.ceil(max(entries, 1) * BITS_PER_ENTRY / 8), bool)
     for number, step in enumerate(SCALE):
         held = times >= step
         if not held.any():
             break
         grams, times = grams[held], times[held]
-        block, places = _bits(grams, number)
-        bits[places.ravel()] = True
-    return pa.table({"block": pa.array(block[:1], pa.int64()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+        bits[_places(grams, number, len(bits)).ravel()] = True
+    return np.packbits(bits)
 
 
-def build_filter(counts: DataFrame) -> np.ndarray:
-    """The filter of (gram, times) rows: one row of bytes a block."""
-    block = F.pmod(F.col("gram"), F.lit(BLOCKS)).alias("block")
-    built = counts.select(block, "gram", "times").groupBy("block").applyInArrow(_filled_block, "block long, bits binary")
-    table = np.zeros((BLOCKS, BLOCK_BITS // 8), np.uint8)
-    for row in built.toLocalIterator():
-        table[row.block] = np.frombuffer(row.bits, np.uint8)
-    return table
+def _read_steps(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """How many steps are recorded of each n-gram."""
+    found, open_ = np.zeros(len(grams), np.uint8), np.arange(len(grams))
+    for number in range(len(SCALE)):
+        places = _places(grams[open_], number, 8 * len(table))
+        open_ = open_[((table[places >> 3] >> (7 - (places & 7))) & 1).all(axis=1)]
+        if not len(open_):
+            break
+        found[open_] = number + 1
+    return found
+
+
+def _counts(steps: np.ndarray) -> np.ndarray:
+    return np.array([0, *SCALE])[steps]
 
 
 def read_counts(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
     """The recorded count of each n-gram, 0 if there is none."""
-    found, open_ = np.zeros(len(grams), np.int64), np.arange(len(grams))
-    for number, step in enumerate(SCALE):
-        block, places = _bits(grams[open_], number)
-        byte = table[block[:, None], places >> 3]
-        open_ = open_[((byte >> (7 - (places & 7))) & 1).all(axis=1)]
-        if not len(open_):
-            break
-        found[open_] = step
-    return found
+    return _counts(_read_steps(table, grams))
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The values between each two bounds, as bytes."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
 
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-class Model:
-    """What the workers need: the filter, exact counts of frequent words, and totals."""
-
-    def __init__(self, table: np.ndarray, words: np.ndarray, times: np.ndarray, all_tokens: int, distinct: int):
-        self.table, self.words, self.times = table, words, times
-        self.all_tokens, self.distinct = all_tokens, distinct
-
-    def exact(self, words: np.ndarray) -> np.ndarray:
-        """Exact counts of frequent words, 0 for others."""
-        if not len(self.words):
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.times[at], 0)
-
-
-def _score_rows(words: pa.ListArray, after: pa.ListArray, model: Model) -> pa.StructArray:
-    word, pair = words.flatten().to_numpy(), after.flatten().to_numpy()
-    sizes = words.value_lengths().to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    exact = model.exact(word)
-    own = exact.copy()
-    own[exact == 0] = read_counts(model.table, word[exact == 0])
-    before = np.roll(own, 1)
-    before[starts] = own[starts + sizes - 1]  # every text ends, and starts after an end
-    both = np.minimum(read_counts(model.table, pair), before)
-    alone = (own + 1) / (model.all_tokens + model.distinct + 1)
-    follows = both / np.maximum(before, 1)
+
+def _bounds(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(pc.binary_length(column).to_numpy())]) // np.dtype(kind).itemsize
+
+
+class _Batch:
+    """The words and word pairs of a batch of texts, and the order in which it asks for them."""
+
+    def __init__(self, rows: pa.Table):
+        lists = rows["tokens"].combine_chunks()
+        self.words = lists.flatten().to_numpy()
+        self.sizes = lists.value_lengths().to_numpy()
+        self.starts = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
+        self.pairs = (_mixed(self.before(self.words).view(np.uint64)) + self.words.view(np.uint64)).view(np.int64)
+
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """The value of the token before each; every text ends, and starts after an end."""
+        moved = np.roll(values, 1)
+        moved[self.starts] = values[self.starts + self.sizes - 1]
+        return moved
+
+
+def _by_part(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams part by part, where each part starts and the last ends, and where each given n-gram is."""
+    distinct, at = np.unique(grams, return_inverse=True)
+    part = distinct.view(np.uint64) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return distinct[order], np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64)), place[at]
+
+
+def _asking(parts: int):
+    """For a batch, a row for each part: n-grams and how often the training texts of the batch have them."""
+
+    def ask(rows: pa.Table) -> pa.Table:
+        batch = _Batch(rows)
+        learnt = np.repeat(pc.fill_null(rows["training"], False).to_numpy(), batch.sizes)
+        columns = [pa.array(np.full(parts, rows["batch"][0].as_py())), pa.array(np.arange(parts))]
+        for grams in (batch.words, batch.pairs):
+            distinct, bounds, place = _by_part(grams, parts)
+            times = np.bincount(place[learnt], minlength=len(distinct)).astype(np.uint32)
+            columns += [_packed(distinct, bounds), _packed(times, bounds)]
+        return pa.table(columns, names=["batch", "part", "words", "word_times", "pairs", "pair_times"])
+
+    return ask
+
+
+def _summed(grams: pa.ChunkedArray, times: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of all batches, their counts, and where each batch's n-grams are."""
+    distinct, at = np.unique(_unpacked(grams, np.int64), return_inverse=True)
+    return distinct, np.bincount(at, _unpacked(times, np.uint32), len(distinct)).astype(np.int64), at
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """What one part of the model tells each batch: exact counts of words, recorded steps of pairs, and its totals."""
+    _, times, at = _summed(asked["words"], asked["word_times"])
+    pairs, pair_times, pair_at = _summed(asked["pairs"], asked["pair_times"])
+    steps = _read_steps(build_filter(pairs[pair_times > 0], pair_times[pair_times > 0]), pairs)
+    return pa.table(
+        {
+            "batch": asked["batch"],
+            "part": asked["part"],
+            "times": _packed(times[at], _bounds(asked["words"], np.int64)),
+            "steps": _packed(steps[pair_at], _bounds(asked["pairs"], np.int64)),
+            "learnt": pa.array(np.full(len(asked), times.sum())),
+            "distinct": pa.array(np.full(len(asked), (times > 0).sum())),
+        }
+    )
+
+
+def _score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    """Score a batch of texts from the answers of all parts."""
+    batch, answers = _Batch(rows), answers.sort_by("part")
+    learnt, distinct = pc.sum(answers["learnt"]).as_py(), pc.sum(answers["distinct"]).as_py()
+    own = _unpacked(answers["times"], np.int64)[_by_part(batch.words, len(answers))[2]]
+    after = _counts(_unpacked(answers["steps"], np.uint8))[_by_part(batch.pairs, len(answers))[2]]
+    before = batch.before(own)
+    alone = (own + 1) / (learnt + distinct + 1)
+    follows = np.minimum(after, before) / np.maximum(before, 1)
     logs = []
     for mix in MIXTURES:
         chance = np.where(before > 0, mix * follows + (1 - mix) * alone, alone)
-        logs.append(np.add.reduceat(np.log10(chance), starts))
+        logs.append(np.add.reduceat(np.log10(chance), batch.starts))
     best = np.max(logs, axis=0)
-    score = best + np.log10(np.mean([10.0 ** (log - best) for log in logs], axis=0))
-    rare = exact == 0
-    rare_sizes = np.add.reduceat(rare.astype(np.int64), starts)
-    offsets = pa.array(np.concatenate([[0], np.cumsum(rare_sizes)]), pa.int32())
-    return pa.StructArray.from_arrays(
-        [
-            pa.array(score),
-            pa.array(np.add.reduceat(np.log10(exact + 1.0), starts)),
-            pa.array(sizes - rare_sizes, pa.int64()),
-            pa.ListArray.from_arrays(offsets, pa.array(word[rare], pa.int64())),
-        ],
-        names=["score", "logs", "known", "rare"],
+    return pa.table(
+        {
+            "id": rows["id"],
+            "held_out": pc.invert(rows["training"]),
+            "n_tokens": pa.array(batch.sizes, pa.int64()),
+            "n_known": pa.array(np.add.reduceat((own > 0).astype(np.int64), batch.starts)),
+            "train_tokens": pa.array(np.full(len(rows), learnt)),
+            "base_score": pa.array(np.add.reduceat(np.log10(alone), batch.starts)),
+            "score": pa.array(best + np.log10(np.mean([10.0 ** (log - best) for log in logs], axis=0))),
+        }
     )
 
 
-def scorer(spark: SparkSession, model: Model):
-    """A column function of (tokens, pairs): the score, the sum of log10(count + 1) over frequent
-    words, how many those are, and all other words."""
-    shared = spark.sparkContext.broadcast(model)
-    kinds = {"score": T.DoubleType(), "logs": T.DoubleType(), "known": T.LongType(), "rare": T.ArrayType(T.LongType())}
-
-    @F.arrow_udf(T.StructType([T.StructField(name, kind) for name, kind in kinds.items()]))
-    def score(words: pa.Array, after: pa.Array) -> pa.Array:
-        # At least one part, so that no rows have a type too.
-        parts = [_score_rows(words.slice(i, ROWS), after.slice(i, ROWS), shared.value) for i in range(0, len(words), ROWS)]
-        return pa.concat_arrays(parts)
-
-    return score
-
-
-def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """Count the ``tokens`` of all given rows; returns the model and every word's exact count."""
-    counts = saved(_counted(texts.select(F.explode("tokens").alias("gram"))), "word-counts")
-    all_tokens, distinct, entries = counts.agg(F.sum("times"), F.count(F.lit(1)), F.sum(_steps(F.col("times")))).first()
-    steps = F.col("times") >= _frequent_from(counts)
-    frequent = counts.where(steps).toArrow()
-    order = np.argsort(frequent["gram"].to_numpy())
-    words, times = (frequent[column].to_numpy()[order] for column in ("gram", "times"))
-    after = texts.select(F.explode(pairs(F.col("tokens"))).alias("gram"))
-    shown = _counted(after.where(F.pmod("gram", F.lit(PROBED_SHARE)) == 0))
-    least = _least_count(shown, ENTRIES - min(entries or 0, ENTRIES // 2), PROBED_SHARE)
-    rare_words = counts.where(~steps)
-    least_word = _least_count(rare_words, ENTRIES // 2)
-    table = build_filter(_counted(after).where(F.col("times") >= least).union(rare_words.where(F.col("times") >= least_word)))
-    return Model(table, words, times, all_tokens or 0, distinct), counts
-
-
-def _frequent_from(counts: DataFrame) -> int:
-    """The smallest step that at most FREQUENT words reach."""
-    step = _steps(F.col("times")).alias("steps")
-    rows = counts.groupBy(step).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("steps")).collect()
-    total, least = 0, SCALE[-1]
-    for row in rows:
-        total += row.words
-        if total > FREQUENT:
-            break
-        least = SCALE[row.steps - 1]
-    return least
-
-
 def score_documents(documents: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Learn from the rows where ``training`` holds and score all rows.
 
@@ -221,25 +206,22 @@ def score_documents(documents: DataFrame, training: Column, key: str = "doc_id",
     has the end as its only token.  The base is the sum over tokens of
     log10((count + 1) / (all tokens + distinct tokens + 1)), from exact counts.
     """
-    read = documents.select(F.col(key).alias("id"), training.alias("training"), tokens(whole_text(text)).alias("tokens"))
-    model, counts = fit(read.where("training"))
-    found = scorer(documents.sparkSession, model)("tokens", pairs(F.col("tokens"))).alias("found")
-    size = F.size("tokens").cast("long").alias("n_tokens")
-    scored = saved(read.select(F.monotonically_increasing_id().alias("row"), "id", "training", size, found), "scored")
-    words = scored.select("row", F.explode("found.rare").alias("gram"))
-    rare = words.join(counts, "gram").groupBy("row").agg(
-        F.sum(F.log10(F.col("times") + 1)).alias("rare_logs"), F.count(F.lit(1)).alias("rare_known")
+    size = documents.agg(F.sum(F.octet_length(whole_text(text)))).first()[0] or 0
+    pieces = math.ceil((size + 1) / PIECE_BYTES)
+    read = documents.select(F.col(key).alias("id"), training.alias("training"), whole_text(text).alias("text"))
+    dealt = read.withColumn("batch", F.pmod(F.xxhash64("id", "text"), F.lit(pieces))).repartition("batch")
+    # Only now, as texts are smaller to send than their tokens.
+    texts = dealt.select("batch", "id", "training", tokens(F.col("text")).alias("tokens"))
+    asked = texts.groupBy("batch").applyInArrow(
+        _asking(pieces), "batch long, part long, words binary, word_times binary, pairs binary, pair_times binary"
     )
-    each = float(np.log10(model.all_tokens + model.distinct + 1))
-    return scored.join(rare, "row", "left").select(
-        "id",
-        (~F.col("training")).alias("held_out"),
-        "n_tokens",
-        (F.col("found.known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.all_tokens).cast("long").alias("train_tokens"),
-        (F.col("found.logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"),
-        F.col("found.score").alias("score"),
+    answers = asked.groupBy("part").applyInArrow(
+        _answer, "batch long, part long, times binary, steps binary, learnt long, distinct long"
     )
+    kinds = {"held_out": T.BooleanType(), "n_tokens": T.LongType(), "n_known": T.LongType(), "train_tokens": T.LongType()}
+    kinds |= {"base_score": T.DoubleType(), "score": T.DoubleType()}
+    schema = T.StructType([read.schema["id"], *(T.StructField(name, kind) for name, kind in kinds.items())])
+    return texts.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(_score, schema)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,21 +12,49 @@ from pyspark.sql import functions as F
 from syncweave.llm import language_model
 
 
-def test_filter_gives_counts_back(spark):
+def test_filter_gives_counts_back():
     draw = np.random.default_rng(3)
     grams = np.unique(draw.integers(-(2**62), 2**62, 20_000))
     times = draw.integers(1, 40, len(grams)) ** 2
-    rows = spark.createDataFrame(list(zip(grams.tolist(), times.tolist(), strict=True)), "gram long, times long")
-    read = language_model.read_counts(language_model.build_filter(rows), grams)
+    table = language_model.build_filter(grams, times)
+    read = language_model.read_counts(table, grams)
     steps = np.array(language_model.SCALE)
     assert (read == steps[np.searchsorted(steps, times, side="right") - 1]).mean() > 0.999
     unknown = draw.integers(-(2**62), 2**62, 20_000)
-    assert (language_model.read_counts(language_model.build_filter(rows), unknown) > 0).mean() < 0.02
+    assert (language_model.read_counts(table, unknown) > 0).mean() < 0.02
 
 
-@pytest.mark.parametrize("frequent", [500_000, 2])
-def test_base_score_and_counts(spark, monkeypatch, frequent):
-    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+def test_filter_grows_with_its_entries():
+    grams = np.random.default_rng(4).integers(-(2**62), 2**62, 400_000)
+    once = np.ones(len(grams), np.int64)
+    few, many = (language_model.build_filter(grams[:n], once[:n]) for n in (4_000, 400_000))
+    assert len(many) == 100 * len(few)
+    assert (language_model.read_counts(many, grams) > 0).all()
+
+
+def test_pairs_seen_once_count_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PIECE_BYTES", 20_000)
+    # Made-up texts: all of 300 words in 60 orders, so nearly every pair is seen once or twice.
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"w{n}" for n in draw.permutation(300)) for _ in range(60)]
+    split = [["", *text.split(), ""] for text in texts]
+    own = Counter(w for words in split for w in words[1:])
+    after = Counter(pair for words in split for pair in zip(words, words[1:], strict=False))
+    total = sum(own.values()) + len(own) + 1
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    read = lambda n: max(step for step in language_model.SCALE if step <= n)
+    for row in language_model.score_documents(documents, F.lit(True)).collect():
+        pairs = list(zip(split[row.id], split[row.id][1:], strict=False))
+        chances = [
+            math.prod(300 * (mix * read(after[a, b]) / own[a] + (1 - mix) * (own[b] + 1) / total) for a, b in pairs)
+            for mix in language_model.MIXTURES
+        ]
+        assert row.score == pytest.approx(math.log10(sum(chances) / len(chances)) - len(pairs) * math.log10(300), abs=0.5)
+
+
+@pytest.mark.parametrize("piece_bytes", [1 << 23, 500])
+def test_base_score_and_counts(spark, monkeypatch, piece_bytes):
+    monkeypatch.setattr(language_model, "PIECE_BYTES", piece_bytes)
     # Made-up texts with nulls, blanks, repeated rows and words that only one side has.
     texts = ["the cat sat", "The CAT  ran", None, "", "é É the", "new words", "the the the cat", "the cat sat", "x " * 5000]
     rows = [(i, t, i not in (5, 7), "x") for i, t in enumerate(texts)] + [(0, "the cat sat", True, "x")]
