@@ -5,7 +5,8 @@ window (since, until]: each slice is an input partition, so slices are
 fetched in parallel while the pages of one slice are followed in order
 (``nextRecordsUrl`` until ``done``).  An error reply (a JSON array of
 ``errorCode`` objects) fails the read naming its code; replies that say the
-request limit is used up are retried with back-off first.
+request limit is used up are retried with back-off first.  A slice that ends
+before all its records were sent fails the read too.
 
 Options: ``entity`` (``organisation`` or ``domainRelation``), ``since`` and
 ``until`` (ISO times), ``slices`` (default 1), ``instance_url``,
@@ -179,11 +180,20 @@ class CrmQueryReader(DataSourceReader):
     def read(self, partition: TimeSlice) -> Iterator[tuple]:
         fetcher = self.source.fetcher()
         path = query_path(self.spec, partition.since, partition.until, self.api_version)
+        count = total = 0
         while path:
             page = self._fetch(fetcher, path)
-            for record in page.get("records") or []:
+            records = page.get("records") or []
+            for record in records:
                 yield tuple(_value(record, f) for f in self.schema.fields)
-            path = None if page.get("done", True) else page.get("nextRecordsUrl")
+            count, total = count + len(records), max(total, page.get("totalSize") or 0)
+            done, path = page.get("done", True), page.get("nextRecordsUrl")
+            if not done and not path:
+                raise CrmQueryError("INCOMPLETE_REPLY", f"more records follow the first {count}, but no page is named")
+            if done:
+                break
+        if count < total:
+            raise CrmQueryError("INCOMPLETE_REPLY", f"{count} of {total} records were sent")
 
 
 class CrmQuerySource(DataSource):

@@ -11,7 +11,7 @@ import urllib.parse
 import pytest
 
 from syncweave.jobs import pages
-from syncweave.sources.crm_api import CrmQuerySource, query_path, time_slices
+from syncweave.sources.crm_api import CrmQueryError, CrmQuerySource, query_path, time_slices
 from syncweave.sources.tables import read_table
 from syncweave.spec import ORGANISATION
 
@@ -91,3 +91,17 @@ def test_error_reply_fails_the_read_naming_its_code(spark, landed):
     since, until = _window(first.request_url)
     with pytest.raises(Exception, match=code):
         _read(spark, replay, error.entity, since, until).collect()
+
+
+@pytest.mark.parametrize("last", [{"done": False}, {"done": False, "nextRecordsUrl": None}, {"done": True, "totalSize": 3}])
+def test_missing_records_fail_the_read(tmp_path, last):
+    # Made-up replies: two records arrive, and the last reply shows that there are more.
+    since, until = "2024-01-01T00:00:00.000000+00:00", "2024-01-02T00:00:00.000000+00:00"
+    first = {"totalSize": 2, "done": False, "nextRecordsUrl": "/next", "records": [{"Id": "a"}]}
+    replies = {query_path(ORGANISATION, since, until): first, "/next": {"records": [{"Id": "b"}], **last}}
+    replay = tmp_path / "replies.json"
+    replay.write_text(json.dumps({path: [200, json.dumps(reply)] for path, reply in replies.items()}))
+    source = CrmQuerySource({"entity": "organisation", "since": since, "until": until, "replay_file": str(replay)})
+    reader = source.reader(source.schema())
+    with pytest.raises(CrmQueryError, match="INCOMPLETE_REPLY"):
+        list(reader.read(reader.partitions()[0]))
