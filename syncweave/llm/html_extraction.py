@@ -14,7 +14,7 @@ from __future__ import annotations
 import html as entities
 import re
 from collections.abc import Iterator
-from zlib import crc32
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -29,7 +29,7 @@ from syncweave.operators.joins import broadcast_if_small
 LEAST_PAGES, LEAST_SHARE = 10, 0.2
 # The main slot holds at least this share of the text that may be part of an article.
 MAIN_SHARE = 0.9
-# Text on most pages of a host, word for word, is a notice.
+# A container whose text is the same on most pages of a host, and on at least so many, is a notice there.
 REPEATED = 5
 
 CONTAINERS = set(
@@ -95,23 +95,41 @@ def _is_aside(path: str) -> bool:
     )
 
 
+def _hash(texts: list[str]) -> int:
+    return int.from_bytes(blake2b("\n".join(texts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+def _text_hashes(found: list[tuple[str, str | None]]) -> dict[str, int]:
+    """A hash of each container's path and own text on a page, for those that have text."""
+    texts: dict[str, list[str]] = {}
+    for path, text in found:
+        if text:
+            texts.setdefault(path, [path]).append(text)
+    return {path: _hash(own) for path, own in texts.items()}
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per page and container path: how often it opens, its characters and a hash of its text."""
+    """One row per page and container path: how often it opens, its characters and a hash of its text.
+
+    ``copy`` is the same for pages with the same text.
+    """
     for batch in batches:
         rows = []
         for page, host, html in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            seen: dict[str, list] = {}
-            for path, text in blocks(html):
-                entry = seen.setdefault(path, [0, 0, 0])
+            seen: dict[str, list[int]] = {}
+            found = list(blocks(html))
+            for path, text in found:
+                entry = seen.setdefault(path, [0, 0])
                 if text is None:
                     entry[0] += 1
                 else:
                     entry[1] += len(text)
-                    entry[2] = crc32(text.encode(), entry[2])
-            rows += [(host, page, path, *entry) for path, entry in seen.items()]
-        columns = list(zip(*rows, strict=True)) or [[]] * 6
-        kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-        names = ["host", "page", "path", "times", "chars", "text_hash"]
+            hashes = _text_hashes(found)
+            copy = _hash([text for _, text in found if text])
+            rows += [(host, page, path, *entry, hashes.get(path), copy) for path, entry in seen.items()]
+        columns = list(zip(*rows, strict=True)) or [[]] * 7
+        kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+        names = ["host", "page", "path", "times", "chars", "text_hash", "copy"]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
@@ -125,10 +143,18 @@ def _classes(occurrences: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64("page", "times")).alias("class"),
         F.count(F.lit(1)).alias("pages"),
         F.sum("chars").alias("chars"),
-        F.approx_count_distinct("text_hash").alias("texts"),
     )
 
 
+def _repeated(occurrences: DataFrame) -> DataFrame:
+    """The container texts that stand on most pages of a host; pages with the same text count once."""
+    copies = occurrences.groupBy("host").agg(F.count_distinct("copy").alias("copies"))
+    texts = occurrences.where("text_hash is not null").groupBy("host", "path", "text_hash")
+    counted = texts.agg(F.count_distinct("copy").alias("on"), F.sum("chars").alias("repeated_chars"))
+    most = counted.where(F.col("on") >= REPEATED).join(copies, "host").where("2 * on > copies")
+    return most.select("host", "path", F.col("text_hash").alias("repeated"), "repeated_chars")
+
+
 def _main_slot(rows: pd.DataFrame) -> pd.DataFrame:
     """The template of one host and the path of the slot that holds its articles."""
     shared = rows.groupby("class")["pages"].transform("max") >= LEAST_SHARE * rows["pages"].max()
@@ -141,14 +167,13 @@ def _main_slot(rows: pd.DataFrame) -> pd.DataFrame:
 
     open_rows = rows[~rows["path"].map(_is_aside)]
     total = max(open_rows["chars"].sum(), 1)
-    notice = (open_rows["pages"] >= REPEATED) & (open_rows["texts"] <= open_rows["pages"] / REPEATED)
-    notices = set(open_rows["path"][notice & (open_rows["chars"] < total / 2) & (open_rows["chars"] > 0)])
+    notice = open_rows["repeated"].notna() & (open_rows["repeated_chars"] < total / 2)
+    notices = open_rows["repeated"][notice].map(int)
     held: dict[str, int] = {}
-    for path, chars in zip(open_rows["path"], open_rows["chars"], strict=True):
-        if path not in notices:
-            steps = slot(path).split(_STEP)
-            for i in range(1, len(steps) + 1):
-                held[_STEP.join(steps[:i])] = held.get(_STEP.join(steps[:i]), 0) + int(chars)
+    for path, chars in zip(open_rows["path"], open_rows["chars"] - open_rows["repeated_chars"].where(notice, 0), strict=True):
+        steps = slot(path).split(_STEP)
+        for i in range(1, len(steps) + 1):
+            held[_STEP.join(steps[:i])] = held.get(_STEP.join(steps[:i]), 0) + int(chars)
     marked = {p: c for p, c in held.items() if p.split(_STEP)[-1].split(".")[0] in ("article", "main") and c}
     enough = MAIN_SHARE * max(held.values(), default=0)
     main = max(marked, key=lambda p: (marked[p], len(p))) if marked else max((p for p, c in held.items() if c >= enough), key=len, default="")
@@ -157,11 +182,14 @@ def _main_slot(rows: pd.DataFrame) -> pd.DataFrame:
 
 def templates(pages: DataFrame) -> DataFrame:
     """(host, pages, main, notices) for every host, and for all pages under the host null."""
-    schema = "host string, page long, path string, times long, chars long, text_hash long"
+    schema = "host string, page long, path string, times long, chars long, text_hash long, copy long"
     found = saved(pages.select("page", "host", "html").mapInArrow(_occurrences, schema), "occurrences")
-    every = _classes(found.withColumn("host", F.lit("")))
-    classes = _classes(found).where("host != ''").union(every)
-    return saved(classes.groupBy("host").applyInPandas(_main_slot, "host string, pages long, main string, notices array<string>"), "templates")
+    every = found.withColumn("host", F.lit(""))
+    both = found.where("host != ''").union(every.select(found.columns))
+    # As text, since a missing number would turn the others into floats.
+    repeated = _repeated(both).withColumn("repeated", F.col("repeated").cast("string"))
+    classes = _classes(both).join(repeated, ["host", "path"], "left").fillna(0, ["repeated_chars"])
+    return saved(classes.groupBy("host").applyInPandas(_main_slot, "host string, pages long, main string, notices array<long>"), "templates")
 
 
 @F.arrow_udf(T.StringType())
@@ -169,7 +197,9 @@ def main_text(html: pa.Array, main: pa.Array, notices: pa.Array) -> pa.Array:
     """The blocks under the main slot.  A page without that slot gives all it has outside menus and the like."""
     texts = []
     for page, slot, repeated in zip(html.to_pylist(), main.to_pylist(), notices.to_pylist(), strict=True):
-        found = [(path, text) for path, text in blocks(page) if text and path not in repeated and not _is_aside(path)]
+        every = list(blocks(page))
+        left_out = {path for path, own in _text_hashes(every).items() if own in repeated}
+        found = [(path, text) for path, text in every if text and path not in left_out and not _is_aside(path)]
         inside = [text for path, text in found if path == slot or path.startswith(slot + _STEP)]
         texts.append("\n".join(inside or [text for _, text in found]))
     return pa.array(texts, pa.string())
@@ -185,7 +215,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     main, notices = (common.main, common.notices) if common else ("", [])
     own = found.where((F.col("host") != "") & (F.col("pages") >= LEAST_PAGES)).select("host", "main", "notices")
     joined = rows.join(broadcast_if_small(own), "host", "left")
-    no_notices = F.array(*map(F.lit, notices)).cast("array<string>")
+    no_notices = F.array(*map(F.lit, notices)).cast("array<long>")
     text = main_text("html", F.coalesce("main", F.lit(main)), F.coalesce("notices", no_notices))
     return joined.select(F.col("page").alias("id"), "url", text.alias("text"))
 

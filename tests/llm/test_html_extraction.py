@@ -32,5 +32,18 @@ def test_only_the_article_is_left(spark):
     assert got == wanted
 
 
+def test_text_of_few_pages_and_of_copies_is_kept(spark):
+    # Made-up pages: five of 40 have text right in <main>, and one page with a table exists six times.
+    story = "<section><p>Story {i} is told at some length here, number {i}.</p></section>"
+    bodies = [("<p>Foreword.</p>" if i % 8 == 0 else "") + story.replace("{i}", str(i)) for i in range(40)]
+    bodies += ["<section><p>The same story.</p><table><tr><td>Cell</table></section>"] * 6
+    notice = "<div class=box>Please read our terms.</div>"
+    rows = [(i, f"https://wrapped.test/{i}", f"<body><main>{notice}{body}</main>") for i, body in enumerate(bodies)]
+    got = html_extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    wanted = [("Foreword.\n" if i % 8 == 0 else "") + f"Story {i} is told at some length here, number {i}." for i in range(40)]
+    wanted += ["The same story.\nCell"] * 6
+    assert {r.id: r.text for r in got.collect()} == dict(enumerate(wanted))
+
+
 def test_no_pages(spark):
     assert html_extraction.extract_main_text(pages(spark).where("false")).collect() == []
