@@ -44,7 +44,12 @@ ASIDE_NAMES = set(
     "cookies consent notice banner popup modal comment comments disqus reply replies footer header masthead share sharing "
     "social related recommended newsletter subscribe login search widget toolbar copyright legal".split()
 )
-_UNSEEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|iframe|svg|select|button)\b.*?(?:</\1\s*>|$)", re.S | re.I)
+_SELF_CLOSED = r"""(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+# What holds no elements runs to the end of the page when it is not closed; other unseen elements count only when closed.
+_RAW = re.compile(rf"<!--.*?(?:-->|$)|<(script|style|textarea)\b(?:{_SELF_CLOSED}|.*?(?:</\1\s*>|$))", re.S | re.I)
+_UNSEEN = re.compile(
+    rf"<(noscript|template|iframe|svg|select|button)\b(?:{_SELF_CLOSED}|[^<]*+(?:<(?!/?\1\b)[^<]*+)*+</\1\s*>)", re.I
+)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""")
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _STEP = " > "
@@ -52,7 +57,9 @@ _STEP = " > "
 
 def blocks(html: str) -> Iterator[tuple[str, str | None]]:
     """Each container's path as it opens (with None), and each block of text with its path."""
-    html = _UNSEEN.sub(" ", html)
+    html, found = _RAW.sub(" ", html), 1
+    while found:  # the innermost go first
+        html, found = _UNSEEN.subn(" ", html)
     path: list[str] = []
     text: list[str] = []
     at = 0

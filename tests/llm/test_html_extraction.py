@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from syncweave.llm import html_extraction
 
 ARTICLE = "<h1>Title {i}</h1><p>First &amp; best,\n  page <b>{i}</b>.</p><p>Second<br>line &eacute; {i} {i} {i} {i}.<div>Rare {i}</div>"
@@ -45,5 +47,22 @@ def test_text_of_few_pages_and_of_copies_is_kept(spark):
     assert {r.id: r.text for r in got.collect()} == dict(enumerate(wanted))
 
 
+@pytest.mark.parametrize(
+    "unseen",
+    [
+        "<svg viewBox='0 0 1 1'/>",
+        "<svg><text>a</text><svg><text>b</text></svg><text>c</text></svg>",
+        "<button>",
+        "<button><button type=submit>Send</button>",
+        "<script src='a.js'/>",
+        "<script>var a = '<button>'</script>",
+        "<iframe src='b'>",
+    ],
+)
+def test_text_after_an_unseen_element_is_kept(unseen):
+    found = html_extraction.blocks(f"<article><p>Before</p>{unseen}<p>After</p><!-- <p>never closed</p></article>")
+    assert [text for _, text in found if text] == ["Before", "After"]
+
+
 def test_no_pages(spark):
     assert html_extraction.extract_main_text(pages(spark).where("false")).collect() == []
