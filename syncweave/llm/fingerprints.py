@@ -6,7 +6,7 @@ order of paragraphs does not matter, and a paragraph is put in or taken out by
 adding or subtracting its vector, without the rest of the text.
 
 The first numbers sum hashes of whole paragraphs and tell texts apart.  The
-others count, for each of 63 bits, the words whose hash (taken with the next
+others count, for each of 62 bits, the words whose hash (taken with the next
 word's) has that bit set; from them the likeness of two texts is estimated, to
 within about 0.13.
 """
@@ -23,8 +23,8 @@ from syncweave.llm.common import WORD, read_parquet, whole_text
 
 MODULUS_BITS = 62
 EXACT = 4
-# Three counters of 21, 21 and 20 bits lie in each number, at these places.
-COUNTER_BITS, COUNTERS = 21, 3
+# Two counters of 31 bits lie in each number, enough for as many words as an array can hold.
+COUNTER_BITS, COUNTERS = 31, 2
 # Rows per range of ids when documents are put in order.
 ROWS_IN_RANGE = 5000
 

@@ -47,3 +47,12 @@ def test_each_document_meets_the_next(spark, scratch_dir, monkeypatch):
 def test_likeness_follows_the_shared_part(spark, data_dir):
     got = fingerprints.document_fingerprints(spark, f"{data_dir}/sf0.001").agg(F.avg("near_edited"), F.avg("near_next")).first()
     assert got[0] > 0.6 and got[1] < 0.15
+
+
+def test_counters_hold_many_millions_of_words(spark):
+    one = fingerprints.fingerprint(F.lit("one two three four five"))
+    row = spark.range(1).select(one.alias("one"), one.alias("many"))
+    for _ in range(24):
+        row = spark.createDataFrame(row.select("one", fingerprints.add(F.col("many"), F.col("many")).alias("many")).collect(), row.schema)
+    # The same words in the same shares.
+    assert row.select(fingerprints.likeness(F.col("one"), F.col("many"))).first()[0] > 0.999
