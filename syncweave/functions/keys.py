@@ -17,6 +17,14 @@ def integer_key(col: Column | str) -> Column:
     return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
 
 
+def canonical_key(col: Column | str) -> Column:
+    """Digits between optional blanks as decimal text of any length, without
+    blanks and leading zeros; other text as it is."""
+    raw = F.col(col) if isinstance(col, str) else col
+    text = F.trim(raw)
+    return F.when(text.rlike(_DIGITS), F.regexp_replace(text, "^0+(?=[0-9])", "")).otherwise(raw)
+
+
 def key_problem(col: Column | str) -> Column:
     """Why a key cannot be used for an integer target: 'missing' when it is
     null or blank, 'bad_key' when it is not a bigint; null when usable."""

@@ -30,6 +30,13 @@ def epoch_text(ts: Column | str) -> Column:
     return (micros / F.lit(1_000_000)).cast("decimal(20,6)").cast("string")
 
 
+def parse_epoch(text: Column | str) -> Column:
+    """Epoch-seconds text as a UTC timestamp, exact to the microsecond; null
+    unless the text is a plain decimal number."""
+    t = _c(text)
+    return F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.timestamp_seconds(t.try_cast("decimal(20,6)")))
+
+
 def iso_is_valid(text: Column | str) -> Column:
     """True when the text is an ISO date-time with T and an offset, and parses."""
     t = _c(text)

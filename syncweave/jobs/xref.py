@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncweave.functions.keys import canonical_key
 from syncweave.jobs import sqlparts as q
 from syncweave.jobs.params import as_utc
 from syncweave.operators import audit
@@ -307,9 +308,7 @@ def xref_noncanonical_object_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def noncanonical_object_ids(xref: DataFrame) -> DataFrame:
-    digits = F.trim("object_id")
-    canonical = F.regexp_replace(digits, "^0+(?=[0-9])", "")
-    odd = xref.where(digits.rlike("^[0-9]+$") & (canonical != F.col("object_id"))).withColumn("canonical_object_id", canonical)
+    odd = xref.withColumn("canonical_object_id", canonical_key("object_id")).where("canonical_object_id != object_id")
     held = xref.select(
         F.col("object_id").alias("canonical_object_id"), "content_type_id", F.lit(True).alias("canonical_exists")
     ).distinct()

@@ -48,9 +48,10 @@ def skew_aware_join(
     ``small`` holds at most one row per key.  Rows of ``big`` whose key is
     hot are joined against a broadcast of the small side's rows for those
     keys (at most one row per hot key, so the broadcast is bounded by the
-    number of hot keys); all other rows, null keys included, take the
-    ordinary shuffled join.  The union is the same result as the plain join
-    for any choice of hot keys, but no task receives a hot key's rows whole.
+    number of hot keys), and so are those without a key, which match nothing;
+    all other rows take the ordinary shuffled join.  The union is the same
+    result as the plain join for any choice of hot keys, but no task receives
+    a hot key's rows, or all null ones, whole.
     ``hot`` may be found on a cheaper source of the same key values (say the
     raw column before an aggregate), which avoids computing ``big`` twice.
     """
@@ -59,9 +60,9 @@ def skew_aware_join(
     cond = F.col(big_key) == F.col(small_key)
     if hot is None:
         hot = hot_keys(big, big_key)
-    if not hot:
-        return big.join(small, cond, how)
     is_hot = F.col(big_key).isin(hot)
-    hot_rows = big.where(is_hot).join(F.broadcast(small.where(F.col(small_key).isin(hot))), cond, how)
-    cold_rows = big.where(F.col(big_key).isNull() | ~is_hot).join(small.where(~F.col(small_key).isin(hot)), cond, how)
+    hot_rows = big.where(F.col(big_key).isNull() | is_hot).join(
+        F.broadcast(small.where(F.col(small_key).isin(hot))), cond, how
+    )
+    cold_rows = big.where(~is_hot).join(small.where(~F.col(small_key).isin(hot)), cond, how)
     return hot_rows.unionByName(cold_rows)
