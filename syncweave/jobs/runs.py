@@ -56,7 +56,7 @@ def extract_manifest(spark: SparkSession, folder: str, now: dt.datetime | str =
     ctx = sync_context(spark, folder)
     run = runs.extract(ctx, as_utc(now))
     runs.commit_extract(ctx, run, LIVE_ENTITIES)
-    return spark.read.schema(runs.MANIFEST_SCHEMA).json(ctx.store.landing_path(run.run_id, "manifest"))
+    return spark.read.schema(runs.MANIFEST_SCHEMA).json(ctx.store.landing_path(run.run_id, "manifest")).drop("target")
 
 
 def full_refresh_extract(spark: SparkSession, folder: str, now: dt.datetime | str = DEFAULT_NOW) -> DataFrame:

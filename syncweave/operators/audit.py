@@ -70,13 +70,17 @@ def _check(name: str, frame: DataFrame, expected: Column, actual: Column) -> Dat
     )
 
 
-def reconcile_counts(keyed: DataFrame, typed_staged: DataFrame, matches: DataFrame) -> DataFrame:
+def reconcile_counts(
+    keyed: DataFrame, typed_staged: DataFrame, matches: DataFrame, written: dict[str, int] | None = None
+) -> DataFrame:
     """Expected against actual counts of one xref merge.
 
     ``keyed`` holds the lookup rows of accepted models with an id,
     ``typed_staged`` the staged rows (length-checked) with ``type_found``,
     ``matches`` the deduplicated rows with ``sso_id`` per matching xref row
-    and ``type_found``.  Failed checks are reported with ``ok`` false.
+    and ``type_found``.  ``written`` holds the rows that the merge's write
+    reported as ``updated`` and ``inserted``; without it, the planned ones
+    count as actual.  Failed checks are reported with ``ok`` false.
     """
     # One row per deduplicated lookup row with the number of xref rows it
     # matched: plain counts, no distinct aggregation over a hot group.
@@ -88,7 +92,7 @@ def reconcile_counts(keyed: DataFrame, typed_staged: DataFrame, matches: DataFra
         F.coalesce(F.sum(F.when(F.col("_t") == 1, F.col("_k"))), F.lit(0)).cast("bigint").alias("updated_actual"),
         _count_if(F.col("_k") == 0).alias("inserted_expected"),
         _count_if((F.col("_k") == 0) & (F.col("_t") == 1)).alias("inserted_actual"),
-    ).select(
+    ).withColumns({f"{name}_actual": F.lit(rows).cast("bigint") for name, rows in (written or {}).items()}).select(
         F.inline(
             F.array(
                 F.struct(F.lit("updated").alias("check_name"), F.col("updated_expected").alias("expected"), F.col("updated_actual").alias("actual")),

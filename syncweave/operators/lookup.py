@@ -69,18 +69,22 @@ def lookup_rejects(lookup: DataFrame, content_types: DataFrame, models: tuple[st
     return reduce(DataFrame.unionByName, reasons).select("model", "salesforce_id", "id", "reason")
 
 
-def latest_per_key(staged: DataFrame, keys: tuple[str, ...] = ("model", "id")) -> DataFrame:
-    """One row per key: greatest lastmodifieddate, then greatest salesforce_id.
+def latest_per_key(
+    staged: DataFrame, keys: tuple[str, ...] = ("model", "id"), carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per key: greatest lastmodifieddate, then greatest salesforce_id,
+    with the columns of that row named in ``carry``.
 
     An aggregate, not a window, so a key shared by very many rows is folded
     map-side instead of landing whole in one task.
     """
-    best = F.max(F.struct("lastmodifieddate", "salesforce_id")).alias("_best")
+    best = F.max(F.struct("lastmodifieddate", "salesforce_id", *carry)).alias("_best")
     return staged.groupBy(*keys).agg(best, F.count(F.lit(1)).alias("candidates")).select(
         *keys,
         F.col("_best.salesforce_id").alias("salesforce_id"),
         F.col("_best.lastmodifieddate").alias("lastmodifieddate"),
         "candidates",
+        *(F.col(f"_best.{c}").alias(c) for c in carry),
     )
 
 

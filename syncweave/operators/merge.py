@@ -28,6 +28,20 @@ def winners_by_integer_key(changes: DataFrame, key_col: str = "id") -> DataFrame
     return latest_per_key(keyed, keys=("key_value",))
 
 
+def winners_for(target: DataFrame, changes: DataFrame, join_fields: list[str], update_fields: list[str]) -> DataFrame:
+    """The change that each key of ``target`` takes, with the update fields.
+
+    Landed keys are text; those of whole-number columns count as integer
+    keys.  They are returned as ``_key_<field>``.  The latest change wins, as
+    in ``winners_by_integer_key``.
+    """
+    kinds = dict(target.dtypes)
+    keys = {f"_key_{f}": integer_key(f) if kinds[f] in ("int", "bigint") else F.col(f) for f in join_fields}
+    keyed = changes.withColumns(keys).dropna(subset=list(keys))
+    carry = tuple(f for f in update_fields if f != "salesforce_id")
+    return latest_per_key(keyed, tuple(keys), carry).select(*keys, *update_fields)
+
+
 def update_by_key(
     target: DataFrame,
     changes: DataFrame,

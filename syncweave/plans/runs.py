@@ -3,8 +3,8 @@
 Extract lands, per entity, the change set of records changed since the
 entity's checkpoint, plus the combined id lookup, records run statistics and
 a manifest.  Apply reads the landed files back with declared schemas, writes
-each target's next state as a new snapshot, quarantines rejected lookup rows
-and reports reconciliation checks.  A run's commit marker is written last and
+the next state of the target buckets they change, quarantines rejected lookup
+rows and reports reconciliation checks.  A run's commit marker is written last and
 covers every table and the advanced checkpoint, so a run that stops before
 it changes nothing that readers see, and a rerun reaches the same state.
 """
@@ -27,26 +27,25 @@ from syncweave.operators import lookup as lk
 from syncweave.operators import merge as mg
 from syncweave.operators import relations as rel
 from syncweave.plans.changes import change_set, current
-from syncweave.session import reliable_checkpoint
+from syncweave.sources.buckets import BucketedTable
 from syncweave.sources.files import list_files, read_csv, write_csv
 from syncweave.sources.local import local_rows
 from syncweave.sources.store import CHECKPOINT_SCHEMA, RunStatsStore, RunStore, new_run_id
 from syncweave.sources.tables import read_table
 from syncweave.spec import (
-    APP_DOMAIN_SCHEMA,
-    APP_ORGANISATION_SCHEMA,
-    APP_XREF_SCHEMA,
     DOMAIN,
     FULL_REFRESH_SINCE,
     LIVE_SPECS,
     LOOKUP_SCHEMA,
     ORPHAN_ORGANISATION,
-    SPECS_BY_MODEL,
+    SPECS_BY_ENTITY,
     EntitySpec,
 )
 
-TARGET_SCHEMAS = {"organisation": APP_ORGANISATION_SCHEMA, "domain": APP_DOMAIN_SCHEMA, "xref": APP_XREF_SCHEMA}
+# The table that a target starts from, and the column whose hash names a row's bucket.
 TARGET_INPUTS = {"organisation": "app_organisation", "domain": "app_domain", "xref": "app_xref"}
+TARGET_NAMES = {table: name for name, table in TARGET_INPUTS.items()}
+TARGET_KEYS = {"organisation": "id", "domain": "id", "xref": "object_id"}
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -57,6 +56,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("update_fields", T.ArrayType(T.StringType())),
         T.StructField("null_fields", T.ArrayType(T.StringType())),
         T.StructField("lookup_file", T.StringType()),
+        T.StructField("target", T.StringType()),
     ]
 )
 
@@ -104,9 +104,11 @@ class SyncContext:
         saved = self.store.read_checkpoint()
         return saved if saved is not None else stored_checkpoints(self.spark, self.folder)
 
+    def table(self, name: str) -> BucketedTable:
+        return BucketedTable(self.store, name, TARGET_KEYS[name], read_table(self.spark, self.folder, TARGET_INPUTS[name]))
+
     def target(self, name: str) -> DataFrame:
-        saved = self.store.read_table(name, TARGET_SCHEMAS[name])
-        return saved if saved is not None else read_table(self.spark, self.folder, TARGET_INPUTS[name])
+        return self.table(name).rows()
 
 
 @dataclass
@@ -148,25 +150,39 @@ def extract(
     # An entity without a checkpoint starts where a full refresh does.
     since = {spec.entity: FULL_REFRESH_SINCE for spec in specs} | since
     vis = now if visible_until == "now" else visible_until
-    store = ctx.store
-    all_specs = specs + ((ORPHAN_ORGANISATION,) if include_orphans else ())
-    landed: dict[str, DataFrame] = {}
+    frames = [(spec, change_set(spark, ctx.folder, spec, since[spec.entity], vis)) for spec in specs]
+    if include_orphans:
+        lower = since.get(ORPHAN_ORGANISATION.entity, FULL_REFRESH_SINCE)
+        changed = current(spark, ctx.folder, ORPHAN_ORGANISATION, since=lower, now=vis)
+        orphans = rel.find_orphans(changed, current(spark, ctx.folder, DOMAIN, now=vis))
+        frames.append((ORPHAN_ORGANISATION, cs.normalise(orphans, ORPHAN_ORGANISATION)))
+    return land(ctx, run_id, now, since, frames)
+
+
+def land(
+    ctx: SyncContext,
+    run_id: str,
+    now: dt.datetime,
+    since: dict[str, dt.datetime],
+    frames: list[tuple[EntitySpec, DataFrame]],
+) -> ExtractRun:
+    """Land one run's change sets with their lookup, statistics and manifest.
+
+    The manifest tells apply everything it needs: per entity the landed files,
+    the target table, the fields to join on and the fields to update.
+    """
+    spark, store = ctx.spark, ctx.store
+    landed: list[DataFrame] = []
     counts: dict[str, int] = {}
     manifest: list[dict] = []
-    for spec in all_specs:
-        lower = since.get(spec.entity, FULL_REFRESH_SINCE)
-        if spec is ORPHAN_ORGANISATION:
-            changed = current(spark, ctx.folder, spec, since=lower, now=vis)
-            frame = cs.normalise(rel.find_orphans(changed, current(spark, ctx.folder, DOMAIN, now=vis)), spec)
-        else:
-            frame = change_set(spark, ctx.folder, spec, lower, vis)
+    for spec, frame in frames:
         path = store.landing_path(run_id, spec.entity)
         # Count while landing: the run statistics come from the write itself.
         seen = Observation(f"landed_{spec.entity}_{run_id}".replace("-", "_"))
         write_csv(frame.observe(seen, F.count(F.lit(1)).alias("rows")), path)
         counts[spec.entity] = int(seen.get["rows"])
-        landed[spec.entity] = read_csv(spark, path, cs.change_set_schema(spec))
         if spec.join_fields:
+            landed.append(read_csv(spark, path, cs.change_set_schema(spec)))
             manifest.append(
                 {
                     "model": spec.model,
@@ -175,11 +191,12 @@ def extract(
                     "join_fields": list(spec.join_fields),
                     "update_fields": list(spec.update_fields),
                     "null_fields": list(spec.null_fields),
+                    "target": spec.target_table,
                 }
             )
     lookup_path = store.landing_path(run_id, "lookup")
-    if specs:
-        write_csv(cs.build_lookup([landed[s.entity] for s in specs]), lookup_path)
+    if landed:
+        write_csv(cs.build_lookup(landed), lookup_path)
     for m in manifest:
         m["lookup_file"] = lookup_path
     ctx.stats.write(
@@ -237,97 +254,128 @@ APPLY_SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def _write_observed(ctx: SyncContext, name: str, run_id: str, frame: DataFrame, metrics: list) -> dict:
-    obs = Observation(f"{name}_{run_id}".replace("-", "_"))
-    observed = frame.observe(obs, *metrics)
-    cols = [f.name for f in TARGET_SCHEMAS[name].fields]
-    ctx.store.write_table(name, run_id, observed.select(*cols))
-    return obs.get
+def _observed(name: str, run_id: str) -> Observation:
+    return Observation(f"{name}_{run_id}".replace("-", "_"))
 
 
-def apply(
-    ctx: SyncContext,
-    run: ExtractRun,
-    *,
-    null_out: bool = False,
-    before_commit=None,
-    checkpoint_entities: tuple[str, ...] | None = None,
-) -> ApplyResult:
-    """Apply one extract run and commit targets (and checkpoint) together.
+def _rows_outside(table: BucketedTable, touched: set[int]) -> int:
+    """The rows that a run leaves where they are."""
+    outside = table.all_buckets() - touched
+    return table.rows(outside).count() if outside else 0
+
+
+def _update_target(ctx: SyncContext, run: ExtractRun, name: str, items: list[dict], null_out: bool) -> tuple[tuple, dict | None]:
+    """Write the buckets of one target that its manifest entries change.
 
-    ``null_out`` first clears each entity's null-out columns on every target
-    row; it is allowed only when the run extracted from the full-refresh
-    point.  ``before_commit`` is called just before the commit marker.
+    The entries are applied in order, each by its own join and update fields.
+    Returns the summary row and the new layout (None if nothing changes).
+    """
+    table, updates = ctx.table(name), []
+    touched = table.all_buckets() if null_out else set()
+    for item in items:
+        changes = read_csv(ctx.spark, item["files"], cs.change_set_schema(SPECS_BY_ENTITY[item["entity"]]))
+        winners = mg.winners_for(table.initial, changes, item["join_fields"], item["update_fields"]).persist(StorageLevel.MEMORY_AND_DISK)
+        updates.append((item, winners))
+        touched |= table.touched(winners, f"_key_{table.key}") if table.key in item["join_fields"] else table.all_buckets()
+    same = _rows_outside(table, touched)
+    if not touched:
+        return (name, same, same, 0, 0), None
+    seen, written = _observed(f"{name}_before", run.run_id), _observed(name, run.run_id)
+    rows = table.rows(touched).observe(seen, F.count(F.lit(1)).alias("rows")).withColumn("_updated", F.lit(False))
+    for item, winners in updates:
+        if null_out:
+            rows = mg.null_columns(rows, item["null_fields"])
+        keys, fields = ({f: f"_key_{f}" for f in item["join_fields"]}, {f: f for f in item["update_fields"]})
+        rows = mg.update_by_key(rows, winners, keys, fields)
+        rows = rows.withColumn("_updated", F.col("_updated") | F.col("matched")).drop("matched")
+    layout = table.write(
+        run.run_id, rows.observe(written, F.count(F.lit(1)).alias("rows"), F.count_if("_updated").alias("updated")), touched
+    )
+    for _, winners in updates:
+        winners.unpersist()
+    return (name, same + seen.get["rows"], same + written.get["rows"], written.get["updated"], 0), layout
+
+
+def _merge_xref(ctx: SyncContext, run: ExtractRun, rejects_path: str, reconcile_path: str) -> tuple[tuple, dict | None]:
+    """Merge the landed lookup into the buckets of the xref that hold its ids.
+
+    Also saves the rejected lookup rows, and the reconciliation of what the
+    lookup asks for with what the write reports.
     """
-    spark, store, run_id = ctx.spark, ctx.store, run.run_id
-    if null_out and any(run.since.get(m["entity"]) != FULL_REFRESH_SINCE for m in run.manifest):
-        raise ValueError("null-out is allowed only for a run extracted from the full-refresh point")
-    if store.is_committed(run_id):
-        return ApplyResult(run_id, [], store.landing_path(run_id, "reconcile"), store.landing_path(run_id, "rejects"))
-    summary: list[tuple] = []
-    written: list[str] = []
-    for item in run.manifest:
-        spec = SPECS_BY_MODEL[item["model"]]
-        changes = read_csv(spark, item["files"], cs.change_set_schema(spec)) if item["files"] else None
-        seen = Observation(f"{spec.model}_before_{run_id}".replace("-", "_"))
-        before = ctx.target(spec.model).observe(seen, F.count(F.lit(1)).alias("rows"))
-        target = mg.null_columns(before, spec.null_fields) if null_out else before
-        if changes is None:
-            nxt = target.withColumn("matched", F.lit(False))
-        else:
-            winners = mg.winners_by_integer_key(changes.select("salesforce_id", "id", "lastmodifieddate"))
-            nxt = mg.update_by_key(target, winners, {"id": "key_value"}, {"salesforce_id": "salesforce_id"})
-        m = _write_observed(
-            ctx, spec.model, run_id, nxt,
-            [F.count(F.lit(1)).alias("rows"), F.sum(F.col("matched").cast("long")).alias("updated")],
-        )
-        summary.append((spec.model, int(seen.get["rows"]), int(m["rows"]), int(m["updated"] or 0), 0))
-        written.append(spec.model)
-    # The xref merge from the landed lookup.
     # The landed lookup and its deduplicated form feed the rejects, the
     # reconciliation and the merge; keep them rather than parse the CSV
     # again for each (lost partitions are recomputed from the files).
-    lookup_rows = read_csv(spark, run.lookup_path, LOOKUP_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
-    types = read_table(spark, ctx.folder, "app_content_type")
-    rejects_path = store.landing_path(run_id, "rejects")
+    lookup_rows = read_csv(ctx.spark, run.lookup_path, LOOKUP_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+    types = read_table(ctx.spark, ctx.folder, "app_content_type")
     lk.lookup_rejects(lookup_rows, types).write.mode("overwrite").parquet(rejects_path)
-    xref_before = ctx.target("xref")
     typed = lk.resolve_content_type(lk.latest_per_key(lk.stage_lookup(lookup_rows)), types).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    reconcile_path = store.landing_path(run_id, "reconcile")
+    table = ctx.table("xref")
+    touched = table.touched(typed, "id")
+    same = _rows_outside(table, touched)
+    before = table.rows(touched)
+    counts, layout = {"rows": 0, "updated": 0, "inserted": 0}, None
+    if touched:
+        known = typed.where(F.col("type_found"))
+        top = table.rows().agg(F.max("id")).first()[0]
+        inserted = mg.assign_dense_ids(mg.xref_inserts(known, before), ["content_type_id", "object_id"], int(top or 0))
+        merged = mg.xref_upsert(known, before, types).where("action != 'insert'")
+        merged = merged.unionByName(inserted.withColumn("action", F.lit("insert")))
+        written = _observed("xref", run.run_id)
+        metrics = [F.count_if(F.col("action") == a).alias(name) for a, name in (("update", "updated"), ("insert", "inserted"))]
+        layout = table.write(run.run_id, merged.observe(written, F.count(F.lit(1)).alias("rows"), *metrics), touched)
+        counts = written.get
     audit.reconcile_counts(
         lk.keyed_lookup(lookup_rows),
         lk.resolve_content_type(lk.stage_lookup(lookup_rows), types),
-        mg.match_existing(typed, xref_before),
+        mg.match_existing(typed, before),
+        {name: counts[name] for name in ("updated", "inserted")},
     ).coalesce(1).write.mode("overwrite").json(reconcile_path)
-    merged = reliable_checkpoint(mg.xref_upsert(typed.where(F.col("type_found")), xref_before, types))
-    top = merged.agg(F.max("id")).first()[0]
-    inserted = mg.assign_dense_ids(merged.where(F.col("action") == "insert"), ["content_type_id", "object_id"], int(top or 0))
-    nxt_xref = merged.where(F.col("action") != "insert").unionByName(inserted)
-    m = _write_observed(
-        ctx, "xref", run_id, nxt_xref,
-        [
-            F.count(F.lit(1)).alias("rows"),
-            F.sum((F.col("action") == "update").cast("long")).alias("updated"),
-            F.sum((F.col("action") == "insert").cast("long")).alias("inserted"),
-        ],
-    )
-    # Each xref row appears once in the merge (the lookup side is unique per
-    # key), so the rows before are the rows that were not inserted.
-    rows, inserted_n = int(m["rows"]), int(m["inserted"] or 0)
-    summary.append(("xref", rows - inserted_n, rows, int(m["updated"] or 0), inserted_n))
-    written.append("xref")
     typed.unpersist()
     lookup_rows.unpersist()
-    tables = list(written)
+    # Each xref row appears once in the merge (the lookup side is unique per
+    # key), so the rows before are the rows that were not inserted.
+    rows = same + counts["rows"]
+    return ("xref", rows - counts["inserted"], rows, counts["updated"], counts["inserted"]), layout
+
+
+def apply(
+    ctx: SyncContext,
+    run: ExtractRun,
+    *,
+    null_out: bool = False,
+    before_commit=None,
+    checkpoint_entities: tuple[str, ...] | None = None,
+) -> ApplyResult:
+    """Apply one extract run and commit targets (and checkpoint) together.
+
+    The run's manifest names the targets and their fields.  Only the buckets
+    that hold changed keys are rewritten.  ``null_out`` first clears each
+    entity's null-out columns on every target row; it is allowed only when the
+    run extracted from the full-refresh point.  ``before_commit`` is called
+    just before the commit marker.
+    """
+    store, run_id = ctx.store, run.run_id
+    if null_out and any(run.since.get(m["entity"]) != FULL_REFRESH_SINCE for m in run.manifest):
+        raise ValueError("null-out is allowed only for a run extracted from the full-refresh point")
+    paths = store.landing_path(run_id, "reconcile"), store.landing_path(run_id, "rejects")
+    if store.is_committed(run_id):
+        return ApplyResult(run_id, [], *paths)
+    by_target: dict[str, list[dict]] = {}
+    for item in run.manifest:
+        by_target.setdefault(TARGET_NAMES[item["target"]], []).append(item)
+    results = {name: _update_target(ctx, run, name, items, null_out) for name, items in by_target.items()}
+    results["xref"] = _merge_xref(ctx, run, paths[1], paths[0])
+    tables = list(results)
     if checkpoint_entities is not None:
         store.write_checkpoint(run_id, next_checkpoints(ctx, run, checkpoint_entities))
         tables.append("checkpoint")
     if before_commit is not None:
         before_commit()
-    store.commit(run_id, tables, kind="sync")
-    return ApplyResult(run_id, summary, reconcile_path, rejects_path)
+    layouts = {name: layout for name, (_, layout) in results.items() if layout}
+    store.commit(run_id, tables, kind="sync", layouts=layouts)
+    return ApplyResult(run_id, [summary for summary, _ in results.values()], *paths)
 
 
 def apply_summary(spark: SparkSession, result: ApplyResult) -> DataFrame:

@@ -89,7 +89,7 @@ class RunStore:
         checkpoints.select("entity", F.col("last_checked").cast("timestamp")).write.mode("overwrite").parquet(path)
         return path
 
-    def commit(self, run_id: str, tables: list[str], kind: str = "sync", **extra: str) -> None:
+    def commit(self, run_id: str, tables: list[str], kind: str = "sync", **extra) -> None:
         """Write the run's commit marker; its outputs become visible at once.
 
         The marker is a small JSON file written under a temporary name and
@@ -160,6 +160,11 @@ class RunStore:
                 best = key
         return None if best is None else best[1]
 
+    def latest_layout(self, table: str) -> dict | None:
+        """Which run wrote each bucket of a bucketed table last, by the newest marker that lists it."""
+        listed = [r for r in self.commit_records() if table in r.get("layouts", {})]
+        return max(listed, key=lambda r: (r["committed_at"], r["run_id"]))["layouts"][table] if listed else None
+
     def read_table(self, table: str, schema: T.StructType, run_id: str | None = None) -> DataFrame | None:
         run_id = run_id or self.latest_run(table)
         if run_id is None:

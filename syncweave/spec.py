@@ -214,6 +214,20 @@ ORPHAN_ORGANISATION = EntitySpec(
     update_fields=(),
 )
 
+# Added entity: the organisation that owns a domain, kept in the domain's own table.
+DOMAIN_OWNER = EntitySpec(
+    entity="domainOwner",
+    model="domainOwner",
+    source_table="crm_domain",
+    crm_object="Domain__c",
+    schema=CRM_DOMAIN_SCHEMA,
+    fields=("Id", "Name", "Organisation__c", "external_id__c"),
+    renames=KEY_RENAMES | {"organisation__c": "salesforce_organisation_id"},
+    update_fields=("salesforce_organisation_id",),
+    null_fields=("salesforce_organisation_id",),
+    target_table="app_domain",
+)
+
 LIVE_SPECS: tuple[EntitySpec, ...] = (ORGANISATION, DOMAIN)
-SPECS_BY_ENTITY = {s.entity: s for s in (ORGANISATION, DOMAIN, ORPHAN_ORGANISATION)}
+SPECS_BY_ENTITY = {s.entity: s for s in (ORGANISATION, DOMAIN, DOMAIN_OWNER, ORPHAN_ORGANISATION)}
 SPECS_BY_MODEL = {s.model: s for s in (ORGANISATION, DOMAIN)}
