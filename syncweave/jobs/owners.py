@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from syncweave.functions.keys import integer_key
 from syncweave.jobs import sqlparts as q
+from syncweave.jobs.runs import sync_context
+from syncweave.operators.change_set import change_set_schema
 from syncweave.operators.hierarchy import nearest_value
 from syncweave.operators.joins import broadcast_if_small, skew_aware_join
 from syncweave.operators.relations import hot_owners
+from syncweave.plans import runs
 from syncweave.plans.changes import current
 from syncweave.session import ensure_utc
+from syncweave.sources.files import read_csv
 from syncweave.sources.tables import read_table
-from syncweave.spec import DOMAIN, ORGANISATION
+from syncweave.spec import DEFAULT_NOW, DOMAIN, DOMAIN_OWNER, FULL_REFRESH_SINCE, ORGANISATION
 
 
 def _accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +99,31 @@ SELECT k.owner_id, (SELECT Name FROM acc WHERE acc.Id = k.owner_id) AS owner_nam
 FROM keyed k LEFT JOIN app_domain a ON a.id = k.key
 GROUP BY k.owner_id
 """
+
+
+def domain_owner_sync(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Sync the owning organisation of every application domain from the CRM.
+
+    An entity of its own reads the owners; its manifest says that they update
+    ``salesforce_organisation_id``.  ``matched`` marks domains that a changed
+    CRM record names; a record without an owner clears theirs."""
+    ctx = sync_context(spark, folder, store_root)
+    since = {DOMAIN_OWNER.entity: FULL_REFRESH_SINCE}
+    run = runs.extract(ctx, DEFAULT_NOW, since=since, visible_until=None, specs=(DOMAIN_OWNER,))
+    runs.apply(ctx, run, checkpoint_entities=(DOMAIN_OWNER.entity,))
+    landed = read_csv(spark, run.manifest[0]["files"], change_set_schema(DOMAIN_OWNER))
+    keys = landed.select(integer_key("id").alias("id"), F.lit(True).alias("matched")).where("id IS NOT NULL").distinct()
+    domains = ctx.target("domain").join(keys, "id", "left")
+    return domains.withColumn("matched", F.coalesce("matched", F.lit(False)))
+
+
+DOMAIN_OWNER_SYNC_SQL = f"""
+WITH
+cur AS ({q.current('crm_domain')}),
+keyed AS (SELECT *, {q.int_key('external_id__c')} AS key FROM cur WHERE LastModifiedDate > {q.SINCE}),
+win AS (SELECT * FROM keyed WHERE key IS NOT NULL QUALIFY row_number() OVER (PARTITION BY key ORDER BY LastModifiedDate DESC, Id DESC) = 1)
+SELECT a.id, a.name, a.salesforce_id,
+       CASE WHEN w.key IS NULL THEN a.salesforce_organisation_id ELSE w.Organisation__c END AS salesforce_organisation_id,
+       w.key IS NOT NULL AS matched
+FROM app_domain a LEFT JOIN win w ON w.key = a.id
+"""

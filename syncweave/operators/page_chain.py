@@ -104,11 +104,12 @@ def reached_pages(pages: DataFrame) -> DataFrame:
     return pages.join(chain_positions(pages), RUN + ["file_key"], "inner")
 
 
-def run_summaries(pages: DataFrame) -> DataFrame:
+def run_summaries(pages: DataFrame, reached: DataFrame | None = None) -> DataFrame:
     """Per run with a first page: pages reached, records on them, the first
     page's totalSize, whether the chain ends at a done page, the first error
-    met, and the number of distinct record Ids reached."""
-    reached = reached_pages(pages)
+    met, and the number of distinct record Ids reached.  ``reached`` are the
+    pages on the chains, if already known."""
+    reached = reached_pages(pages) if reached is None else reached
     per_run = reached.groupBy(*RUN).agg(
         F.count(F.lit(1)).alias("pages"),
         F.coalesce(F.sum(F.size(F.coalesce(F.col("page.records"), F.array()))), F.lit(0)).cast("bigint").alias("reached"),

@@ -156,7 +156,11 @@ def extract(
         changed = current(spark, ctx.folder, ORPHAN_ORGANISATION, since=lower, now=vis)
         orphans = rel.find_orphans(changed, current(spark, ctx.folder, DOMAIN, now=vis))
         frames.append((ORPHAN_ORGANISATION, cs.normalise(orphans, ORPHAN_ORGANISATION)))
-    return land(ctx, run_id, now, since, frames)
+    run = land(ctx, run_id, now, since, frames)
+    ctx.stats.write(
+        local_rows(spark, list(run.counts.items()), _COUNT_SCHEMA).withColumn("as_at_datetime", epoch_text(F.lit(now)))
+    )
+    return run
 
 
 def land(
@@ -166,7 +170,7 @@ def land(
     since: dict[str, dt.datetime],
     frames: list[tuple[EntitySpec, DataFrame]],
 ) -> ExtractRun:
-    """Land one run's change sets with their lookup, statistics and manifest.
+    """Land one run's change sets with their lookup and manifest.
 
     The manifest tells apply everything it needs: per entity the landed files,
     the target table, the fields to join on and the fields to update.
@@ -199,11 +203,6 @@ def land(
         write_csv(cs.build_lookup(landed), lookup_path)
     for m in manifest:
         m["lookup_file"] = lookup_path
-    ctx.stats.write(
-        local_rows(spark, [(e, n) for e, n in counts.items()], _COUNT_SCHEMA).withColumn(
-            "as_at_datetime", epoch_text(F.lit(now))
-        )
-    )
     manifest_rows = [tuple(m[f.name] for f in MANIFEST_SCHEMA.fields) for m in manifest]
     local_rows(spark, manifest_rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(
         store.landing_path(run_id, "manifest")
