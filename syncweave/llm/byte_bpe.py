@@ -27,13 +27,13 @@ from syncweave.llm.common import read_parquet, whole_text
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the vocabulary; (?U) lets \s match all Unicode blanks.
 SPLIT = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A Python worker remembers the ids of this many pieces, then starts afresh.
-REMEMBERED_PIECES = 1 << 20
+# A Python worker remembers the ids of this many pieces (some 30 MB), then starts afresh.
+REMEMBERED_PIECES = 1 << 17
 _known: dict[str, bytes] = {}
 # Longer pieces are merged with a heap, so that their time stays near linear.
 LONG_PIECE = 256
-# Documents handled at a time inside an Arrow batch, which bounds the memory.
-ROWS = 2000
+# Pieces handled at a time inside an Arrow batch, which bounds the memory; a longer text is alone.
+PIECES = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -110,14 +110,20 @@ def _spread(pieces: pa.ListArray, ranks: dict[bytes, int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends[rows], pa.int32()), pa.array(values, pa.int32()))
 
 
+def _slices(pieces: pa.ListArray) -> Iterator[pa.ListArray]:
+    """The rows in order, cut where another ``PIECES`` pieces are full."""
+    filled = np.cumsum(pieces.value_lengths().to_numpy(), dtype=np.int64) // PIECES
+    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(pieces)]
+    return (pieces.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+
+
 def encoder(spark: SparkSession, rank_path: str):
     """A column function: the pieces of a text (array of string) to its token ids."""
     shared = spark.sparkContext.broadcast(read_ranks(rank_path))
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(pieces: pa.Array) -> pa.Array:
-        parts = [_spread(pieces.slice(i, ROWS), shared.value) for i in range(0, len(pieces), ROWS)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        return pa.concat_arrays([_spread(part, shared.value) for part in _slices(pieces)])
 
     return encode
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -29,9 +31,10 @@ def rank_path() -> str:
 
 
 def test_ids_match_the_library_and_decode_to_the_text(spark, rank_path):
+    readme = open(os.path.join(os.environ["TOKENIZER_DIR"], "README.md"), encoding="utf-8").read()
     library = tiktoken.Encoding(
         "own",
-        pat_str=byte_bpe.SPLIT.removeprefix("(?U)"),
+        pat_str=re.search('PATTERN = r"""(.*?)"""', readme)[1],
         mergeable_ranks=byte_bpe.read_ranks(rank_path),
         special_tokens={},
     )
@@ -53,6 +56,16 @@ def test_long_pieces_merge_as_short_ones(rank_path, monkeypatch):
     assert [byte_bpe.merge_ranked(piece, ranks) for piece in pieces] == short
 
 
+@pytest.mark.parametrize("size", [1, 4, 100])
+def test_slices_hold_few_pieces_or_one_text(monkeypatch, size):
+    monkeypatch.setattr(byte_bpe, "PIECES", size)
+    texts = [["a"] * n for n in (3, 0, 1, 9, 0, 0, 2, 2, 5)]
+    for held in (texts, []):
+        slices = [part.to_pylist() for part in byte_bpe._slices(pa.array(held, pa.list_(pa.string())))]
+        assert sum(slices, []) == held
+        assert all(sum(map(len, part[1:])) <= size for part in slices)
+
+
 def test_no_documents_give_no_rows(spark, rank_path):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.encode_documents(documents, rank_path).collect() == []
