@@ -21,7 +21,7 @@ def components(links: DataFrame) -> DataFrame:
         both = down.union(down.select("b", "a"))
         larger = _hooked(both, both.where("b > a"))
         after = saved(_hooked(larger, larger), "links")
-        if after.count() == down.count() and after.exceptAll(down).isEmpty():
+        if _digest(after) == _digest(down):
             roots = down.select(F.col("b").alias("id")).distinct()
             return down.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(
                 roots.select("id", F.col("id").alias("component_id"))
@@ -29,6 +29,25 @@ def components(links: DataFrame) -> DataFrame:
         down = after
 
 
+def _digest(links: DataFrame) -> tuple:
+    """How many links there are, and a hash of them in any order."""
+    return tuple(links.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def merged(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``found`` (id, component_id) after further ``links`` (a, b) between any ids.
+
+    Only the links between different components are followed.
+    """
+    ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    alone = ends.join(found, "id", "left_anti").select("id", F.col("id").alias("component_id"))
+    known = saved(found.select("id", "component_id").union(alone), "known-components")
+    one, other = (known.select(F.col("id").alias(end), F.col("component_id").alias(f"in_{end}")) for end in ("a", "b"))
+    between = links.join(one, "a").join(other, "b").select(F.col("in_a").alias("a"), F.col("in_b").alias("b"))
+    joined = components(between).select(F.col("id").alias("component_id"), F.col("component_id").alias("least"))
+    return known.join(joined, "component_id", "left").select("id", F.coalesce("least", "component_id").alias("component_id"))
+
+
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from the larger id to the smaller."""
     ends = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))

@@ -8,9 +8,9 @@ Documents with equal sets are one from the start.  The others meet in the
 inverted lists of their retained values.  A pair that similar shares many
 values, so each document is listed only under its rarest ones: passages that
 half the corpus repeats bring nobody together.  In every list the members are
-first compared with two of them, which joins large groups of copies without
-comparing all pairs; members still apart after that are compared with each
-other.  A pair counts when the sketch of its union says so and the full sets
+first compared with two of them, the same ones in as many lists as possible,
+which joins large groups of copies without comparing all pairs; members still
+apart after that are compared with each other.  A pair counts when the sketch of its union says so and the full sets
 confirm it.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncweave.llm.common import WORD, lower_ascii, read_parquet, saved, whole_text
-from syncweave.llm.components import components
+from syncweave.llm.components import components, merged
 from syncweave.operators.joins import broadcast_if_small
 
 WORDS = 5
@@ -86,19 +86,19 @@ def _alike_in_size(a: str, b: str) -> Column:
 
 
 def _with_leaders(lists: DataFrame) -> DataFrame:
-    """Pair the members of each list with its most common document and with one drawn by hash."""
+    """Pair the members of each list with its most common document and with the one of the least hash."""
     member = F.struct("id", "n_shingles")
-    leaders = lists.groupBy("value").agg(
-        F.max(F.struct("weight", member.alias("of"))).alias("common"),
-        F.min(F.struct(F.xxhash64("value", "id").alias("draw"), member.alias("of"))).alias("drawn"),
-    )
-    leader = F.explode(F.array("common.of", "drawn.of")).alias("leader")
-    pairs = lists.join(leaders.select("value", leader), "value").where(_alike_in_size("n_shingles", "leader.n_shingles"))
+    drawn = F.min(F.struct(F.xxhash64("id").alias("hash"), member.alias("of")))["of"]
+    common = F.max(F.struct("weight", member.alias("of")))["of"]
+    leaders = lists.groupBy("value").agg(F.array(drawn, common).alias("leaders"))
+    pairs = lists.join(leaders.select("value", F.explode("leaders").alias("leader")), "value")
+    pairs = pairs.where(_alike_in_size("n_shingles", "leader.n_shingles"))
     return pairs.select(F.col("id").alias("a"), F.col("leader.id").alias("b")).where("a != b").distinct()
 
 
-def _mixed(lists: DataFrame) -> DataFrame:
-    """The lists whose members are in several components."""
+def _mixed(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """The lists whose members are in several components, with each member's component."""
+    lists = lists.join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     ends = lists.groupBy("value").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
     return lists.join(ends.where("low < high").select("value"), "value", "left_semi")
 
@@ -123,8 +123,7 @@ def _still_apart(lists: DataFrame, found: DataFrame, texts: DataFrame) -> DataFr
     alone can make them alike.  Documents that merely quote the same passage,
     or differ from the same original in different places, never meet.
     """
-    tagged = lists.join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    mixed = saved(_mixed(tagged), "mixed-lists")
+    mixed = saved(_mixed(lists, found), "mixed-lists")
     ids = saved(mixed.select("id", "component_id", "n_shingles").distinct(), "listed")
     shared = saved(_shared_shingles(ids, texts), "shared-shingles")
     common = F.count(F.when(F.col("documents") > COMMON, 1)).alias("common")
@@ -175,21 +174,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _links(sketched: DataFrame, texts: DataFrame) -> DataFrame:
     """Components of documents with different sets: (id, component_id)."""
     lists = saved(inverted_lists(sketched), "inverted-lists")
-    likely = saved(_likely(_with_leaders(lists), sketched), "likely-pairs")
-    best = likely.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b"))
-    links = saved(_confirmed(best, texts), "near-links")
-    found = saved(components(links), "components")
-    for pairs in (lambda: _apart(likely, found), lambda: _likely(_still_apart(lists, found, texts), sketched)):
-        links = saved(links.union(_confirmed(saved(pairs(), "pairs").select("a", "b"), texts)), "near-links")
-        found = saved(components(links), "components")
-    return found
-
-
-def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
-    """The pairs that no component holds yet."""
-    one, other = (found.select(F.col("id").alias(n), F.col("component_id").alias(f"in_{n}")) for n in ("a", "b"))
-    joined = pairs.join(one, "a", "left").join(other, "b", "left")
-    return joined.where(~F.coalesce(F.col("in_a") == F.col("in_b"), F.lit(False))).select("a", "b")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return saved(_confirmed(saved(_likely(pairs, sketched), "likely-pairs"), texts), "near-links")
+
+    found = saved(components(links(_with_leaders(lists))), "components")
+    more = links(_still_apart(lists, found, texts))
+    return found if more.isEmpty() else saved(merged(found, more), "components")
 
 
 def near_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

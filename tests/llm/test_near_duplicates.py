@@ -65,5 +65,12 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 131)}
 
 
+def test_further_links_join_components(spark):
+    found = spark.createDataFrame([(1, 1), (2, 1), (5, 5), (6, 5), (8, 8), (9, 8)], "id long, component_id long")
+    links = spark.createDataFrame([(6, 2), (1, 2), (9, 20), (20, 30), (40, 41)], "a long, b long")
+    got = {r.id: r.component_id for r in components.merged(found, links).collect()}
+    assert got == {1: 1, 2: 1, 5: 1, 6: 1, 8: 8, 9: 8, 20: 8, 30: 8, 40: 40, 41: 40}
+
+
 def test_no_documents(spark):
     assert near_duplicates.near_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
