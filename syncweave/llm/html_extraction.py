@@ -52,6 +52,10 @@ _UNSEEN = re.compile(
 )
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""")
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+# A name like has-sidebar or no-comments tells what else is on the page, not what the element is.
+_ABOUT_OTHERS = re.compile(r"\b(?:has|no|with|without)[-_][\w-]+", re.I)
+# Names rule out an article or main element only where the rest of the page holds at least this share of its text.
+LEAST_REST = 0.25
 _STEP = " > "
 
 
@@ -82,7 +86,7 @@ def blocks(html: str) -> Iterator[tuple[str, str | None]]:
         if name not in CONTAINERS:
             continue
         if not tag[1]:
-            names = sorted(set(re.findall(r"[a-z]+", " ".join(_NAME.findall(tag[3])).lower())))
+            names = sorted(set(re.findall(r"[a-z]+", _ABOUT_OTHERS.sub(" ", " ".join(_NAME.findall(tag[3]))).lower())))
             path.append(".".join([name, *names]))
             yield _STEP.join(path), None
         elif name in (opened := [step.split(".")[0] for step in path]):
@@ -102,6 +106,33 @@ def _is_aside(path: str) -> bool:
     )
 
 
+def _article_element(path: str) -> str:
+    """The path up to its first article or main element; empty if it has none."""
+    steps = path.split(_STEP)
+    inside = next((i for i, step in enumerate(steps) if step.split(".")[0] in ("article", "main")), None)
+    return "" if inside is None else _STEP.join(steps[: inside + 1])
+
+
+def article_blocks(found: list[tuple[str, str | None]]) -> list[tuple[str, str]]:
+    """The blocks of text that may be part of an article.
+
+    Where names rule out every article or main element of a page and with them
+    most of its text, the names are wrong: those elements count after all.
+    """
+    texts = [(path, text) for path, text in found if text]
+    kept = [(path, text) for path, text in texts if not _is_aside(path)]
+    marked = {_article_element(path) for path, _ in texts} - {""}
+    if not marked or any(_article_element(path) for path, _ in kept):
+        return kept
+    if sum(len(text) for _, text in kept) >= LEAST_REST * sum(len(text) for _, text in texts):
+        return kept
+
+    def inner(path: str) -> str:
+        return path.removeprefix(_article_element(path)).removeprefix(_STEP)
+
+    return [(path, text) for path, text in texts if _article_element(path) and not (inner(path) and _is_aside("article" + _STEP + inner(path)))]
+
+
 def _hash(texts: list[str]) -> int:
     return int.from_bytes(blake2b("\n".join(texts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
@@ -206,7 +237,7 @@ def main_text(html: pa.Array, main: pa.Array, notices: pa.Array) -> pa.Array:
     for page, slot, repeated in zip(html.to_pylist(), main.to_pylist(), notices.to_pylist(), strict=True):
         every = list(blocks(page))
         left_out = {path for path, own in _text_hashes(every).items() if own in repeated}
-        found = [(path, text) for path, text in every if text and path not in left_out and not _is_aside(path)]
+        found = [(path, text) for path, text in article_blocks(every) if path not in left_out]
         inside = [text for path, text in found if path == slot or path.startswith(slot + _STEP)]
         texts.append("\n".join(inside or [text for _, text in found]))
     return pa.array(texts, pa.string())

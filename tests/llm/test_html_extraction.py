@@ -47,6 +47,25 @@ def test_text_of_few_pages_and_of_copies_is_kept(spark):
     assert {r.id: r.text for r in got.collect()} == dict(enumerate(wanted))
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<div class='content has-sidebar'><article>{a}</article><div class=sidebar>See also {i}</div></div>",
+        "<div class='content has-sidebar'><div class=text>{a}</div></div><div class=sidebar>See also {i}</div>",
+        "<nav>Menu</nav><article class='post no-comments'>{a}</article><div class=comments><p>Nice {i}!</div>",
+        "<section class=legal-news><article>{a}</article></section><footer>End</footer>",
+        "<form class=search-page><main class=banner>{a}<nav>Up</nav></main></form>",
+    ],
+)
+def test_names_around_an_article_do_not_remove_it(spark, around):
+    rows = []
+    for i in range(12):
+        html = "<body>" + around.replace("{a}", ARTICLE).replace("{i}", str(i))
+        rows.append((i, f"https://named.test/{i}", html))
+    got = html_extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.id: r.text for r in got.collect()} == {i: TEXT.replace("{i}", str(i)) for i in range(12)}
+
+
 @pytest.mark.parametrize(
     "unseen",
     [
