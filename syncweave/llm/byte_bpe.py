@@ -27,9 +27,10 @@ from syncweave.llm.common import read_parquet, whole_text
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the vocabulary; (?U) lets \s match all Unicode blanks.
 SPLIT = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A Python worker remembers the ids of this many pieces (some 30 MB), then starts afresh.
-REMEMBERED_PIECES = 1 << 17
+# A Python worker remembers the ids of the last pieces: between one and two times this many (some 50 to 100 MB).
+REMEMBERED_PIECES = 1 << 18
 _known: dict[str, bytes] = {}
+_earlier: dict[str, bytes] = {}
 # Longer pieces are merged with a heap, so that their time stays near linear.
 LONG_PIECE = 256
 # Pieces handled at a time inside an Arrow batch, which bounds the memory; a longer text is alone.
@@ -94,11 +95,12 @@ def _spread(pieces: pa.ListArray, ranks: dict[bytes, int]) -> pa.ListArray:
     """The ids of each row's pieces, each distinct piece encoded once."""
     coded = pieces.flatten().dictionary_encode()
     distinct = coded.dictionary.to_pylist()
+    global _known, _earlier
     if len(_known) > REMEMBERED_PIECES:
-        _known.clear()
+        _known, _earlier = {}, _known
     for piece in distinct:
         if piece not in _known:
-            _known[piece] = array("i", merge_ranked(piece.encode(), ranks)).tobytes()
+            _known[piece] = _earlier.get(piece) or array("i", merge_ranked(piece.encode(), ranks)).tobytes()
     ids = list(map(_known.__getitem__, distinct))
     sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     firsts = np.cumsum(sizes) - sizes
