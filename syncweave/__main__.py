@@ -14,10 +14,10 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from syncweave.jobs import control, pages, records, runs, streams, targets, xref
+from syncweave.jobs import api_sync, control, owners, pages, records, repairs, runs, streams, targets, xref
 from syncweave.session import build_session
 
-MODULES = (records, targets, xref, control, pages, runs, streams)
+MODULES = (records, targets, xref, owners, repairs, control, pages, api_sync, runs, streams)
 
 
 def available_jobs() -> dict:

@@ -12,6 +12,7 @@ def test_every_job_is_offered():
     jobs = available_jobs()
     assert jobs["xref_upsert"] is xref.xref_upsert
     assert jobs["backfill_windows"] is runs.backfill_windows
+    assert {"domain_owner_sync", "repair_xref", "api_reply_sync"} <= set(jobs)
     assert "sync_context" not in jobs
 
 
