@@ -16,6 +16,8 @@ confirm it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ SHARED = 28
 WHOLE = 48
 # Shingles of more documents than this are common.
 COMMON = 100
+# Numbers of 64 bits that mark which common shingles a document has.
+MARKS = 16
 
 
 def shingles(text: Column) -> Column:
@@ -113,6 +117,22 @@ def _shared_shingles(ids: DataFrame, texts: DataFrame) -> DataFrame:
     return held.join(spread.where("low < high").select("shingle", "documents"), "shingle")
 
 
+def _marks() -> Column:
+    """One bit for each common shingle of a document, in ``MARKS`` numbers; several shingles may share a bit."""
+    bit = F.when(F.col("documents") > COMMON, F.expr("shiftleft(1L, CAST(shingle & 63 AS INT))"))
+    place = F.pmod(F.shiftright("shingle", 6), F.lit(MARKS))
+    return F.array(*[F.coalesce(F.bit_or(F.when(place == i, bit)), F.lit(0)) for i in range(MARKS)])
+
+
+def _most_in_common(x: str, y: str) -> Column:
+    """The most common shingles that two documents can share.
+
+    Each bit that only one has stands for a shingle that the other lacks.
+    """
+    both = [F.bit_count(F.col(f"{x}.marks")[i].bitwiseAND(F.col(f"{y}.marks")[i])) for i in range(MARKS)]
+    return reduce(Column.__add__, both, F.least(f"{x}.unmarked", f"{y}.unmarked"))
+
+
 def _still_apart(lists: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
     """All pairs of a list's members that are in different components and may be alike.
 
@@ -127,13 +147,14 @@ def _still_apart(lists: DataFrame, found: DataFrame, texts: DataFrame) -> DataFr
     ids = saved(mixed.select("id", "component_id", "n_shingles").distinct(), "listed")
     shared = saved(_shared_shingles(ids, texts), "shared-shingles")
     common = F.count(F.when(F.col("documents") > COMMON, 1)).alias("common")
-    members = shared.groupBy("id", "component_id", "n_shingles").agg(F.count(F.lit(1)).alias("shared"), common)
-    member = F.struct("id", "component_id", "n_shingles", "common")
+    members = shared.groupBy("id", "component_id", "n_shingles").agg(F.count(F.lit(1)).alias("shared"), common, _marks().alias("marks"))
+    marked = F.aggregate("marks", F.lit(0).cast("long"), lambda total, bits: total + F.bit_count(bits))
+    member = F.struct("id", "component_id", "n_shingles", (F.col("common") - marked).alias("unmarked"), "marks")
     members = saved(members.where("4 * shared >= 3 * n_shingles").select("id", member.alias("x")), "members")
 
     apart = (F.col("x.id") < F.col("y.id")) & (F.col("x.component_id") != F.col("y.component_id"))
     apart &= _alike_in_size("x.n_shingles", "y.n_shingles")
-    in_common = F.least("x.common", "y.common")
+    in_common = _most_in_common("x", "y")
     needed = 3 * (F.col("x.n_shingles") + F.col("y.n_shingles"))
 
     def met(rows: DataFrame, by: str, of: DataFrame, condition: Column) -> DataFrame:

@@ -50,6 +50,26 @@ def test_all_links_are_found(spark, monkeypatch, common):
     assert found == expected(rows)
 
 
+def test_copies_of_a_lost_original_are_compared_only_where_they_may_be_alike(spark):
+    """Of all pairs in different components, few but the linked ones are listed."""
+    draw = random.Random(3)
+    original = [f"w{i}" for i in range(90)]
+    rows = []
+    for key in range(240):
+        text = list(original)
+        for _ in range(draw.randint(1, 4)):
+            text[draw.randrange(90)] = f"x{draw.random()}"
+        rows.append((key, " ".join(text)))
+    texts = spark.createDataFrame(rows, "id long, text string")
+    lists = texts.selectExpr("1L AS value", "id", "86 AS n_shingles")
+    pairs = near_duplicates._still_apart(lists, spark.createDataFrame([], "id long, component_id long"), texts)
+    sets = {key: {tuple(text.split()[i : i + 5]) for i in range(86)} for key, text in rows}
+    linked = {(a, b) for a, b in combinations(sets, 2) if 7 * len(sets[a] & sets[b]) >= 3 * (len(sets[a]) + len(sets[b]))}
+    found = {(row.a, row.b) for row in pairs.collect()}
+    assert linked <= found
+    assert len(found) < 1.1 * len(linked)
+
+
 def test_dropping_keeps_one_of_each_component(spark):
     rows = made_up_texts()[:20]
     documents = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, id string")
