@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from syncweave.functions.timefmt import epoch_text, iso_text
-from syncweave.jobs.control import advanced_checkpoints, stored_checkpoints
+from syncweave.jobs.control import advanced_checkpoints, checkpoint_bounds, stored_checkpoints
 from syncweave.operators import audit
 from syncweave.operators import change_set as cs
 from syncweave.operators import lookup as lk
@@ -121,10 +121,9 @@ class ExtractRun:
     counts: dict[str, int]
 
 
-def _bounds(checkpoints: DataFrame) -> dict[str, dt.datetime]:
-    from syncweave.jobs.control import checkpoint_bounds
-
-    return checkpoint_bounds(checkpoints)
+def checkpoint_times(ctx: SyncContext) -> dict[str, dt.datetime]:
+    """The time up to which each entity with a checkpoint is synced."""
+    return checkpoint_bounds(ctx.checkpoints())
 
 
 def extract(
@@ -146,7 +145,7 @@ def extract(
     spark = ctx.spark
     run_id = run_id or new_run_id(now)
     if since is None:
-        since = _bounds(ctx.checkpoints())
+        since = checkpoint_times(ctx)
     # An entity without a checkpoint starts where a full refresh does.
     since = {spec.entity: FULL_REFRESH_SINCE for spec in specs} | since
     vis = now if visible_until == "now" else visible_until

@@ -4,12 +4,18 @@
 window (since, until]: each slice is an input partition, so slices are
 fetched in parallel while the pages of one slice are followed in order
 (``nextRecordsUrl`` until ``done``).  An error reply (a JSON array of
-``errorCode`` objects) fails the read naming its code; replies that say the
-request limit is used up are retried with back-off first.  A slice that ends
-before all its records were sent fails the read too.
+``errorCode`` objects) fails the read naming its code; replies that ask to try
+again later, and requests without a reply, are retried with back-off first.  A
+slice that ends before all its records were sent fails the read too.
+
+``readStream`` reads the same query as a stream.  Its offset is the time up to
+which changes were read, so every batch asks for the window since the last one.
+
+The API does not send the time of a record's change; ``queried_until``, the end
+of the window that found it, stands in for it.
 
 Options: ``entity`` (``organisation`` or ``domainRelation``), ``since`` and
-``until`` (ISO times), ``slices`` (default 1), ``instance_url``,
+``until`` (ISO times; a stream without ``until`` follows the clock), ``slices`` (default 1), ``instance_url``,
 ``token``, ``api_version`` (default ``v59.0``), ``timeout`` (seconds,
 default 20), ``retries`` (default 3), or ``replay_file`` to re-read replies
 landed earlier instead of calling the API.  Subclass ``CrmQuerySource`` and
@@ -27,12 +33,14 @@ import urllib.request
 from collections.abc import Iterator
 
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from syncweave.spec import SPECS_BY_ENTITY, EntitySpec
 
 # Error codes that mean "try again later" rather than "the query is wrong".
-RETRYABLE_CODES = ("REQUEST_LIMIT_EXCEEDED", "SERVER_UNAVAILABLE")
+RETRYABLE_CODES = (
+    "REQUEST_LIMIT_EXCEEDED", "SERVER_UNAVAILABLE", "NO_REPLY", "HTTP_429", "HTTP_502", "HTTP_503", "HTTP_504"
+)
 
 
 class CrmQueryError(RuntimeError):
@@ -89,7 +97,7 @@ def query_path(spec: EntitySpec, since: str, until: str, api_version: str = "v59
 
 
 def record_schema(spec: EntitySpec) -> T.StructType:
-    """Top-level fields as text; a dotted field becomes a nested record."""
+    """Top-level fields as text, a dotted field as a nested record, and ``queried_until``."""
     fields: list[T.StructField] = []
     nested: dict[str, list[str]] = {}
     for f in spec.fields:
@@ -108,6 +116,7 @@ def record_schema(spec: EntitySpec) -> T.StructType:
             else x
             for x in fields
         ]
+        + [T.StructField("queried_until", T.TimestampType())]
     )
 
 
@@ -123,8 +132,10 @@ def time_slices(since: dt.datetime, until: dt.datetime, n: int) -> list[tuple[st
 
 
 class TimeSlice(InputPartition):
-    def __init__(self, since: str, until: str):
-        self.since, self.until = since, until
+    """One slice of the window that ends at ``end``."""
+
+    def __init__(self, since: str, until: str, end: dt.datetime):
+        self.since, self.until, self.end = since, until, end
 
 
 def _value(record: dict, field: T.StructField):
@@ -146,36 +157,54 @@ def _text(value):
     return str(value)
 
 
-class CrmQueryReader(DataSourceReader):
+def _reply(fetcher, path: str) -> dict:
+    """One result page; anything else raises an error with its code."""
+    try:
+        status, body = fetcher.get(path)
+    except OSError as err:
+        raise CrmQueryError("NO_REPLY", str(err)) from err
+    try:
+        reply = json.loads(body)
+    except ValueError:
+        reply = None
+    if isinstance(reply, list):
+        first = reply[0] if reply else {}
+        raise CrmQueryError(first.get("errorCode", f"HTTP_{status}"), first.get("message", ""))
+    if status != 200 or reply is None:
+        raise CrmQueryError(f"HTTP_{status}" if status != 200 else "NOT_JSON", body)
+    return reply
+
+
+def _time(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+
+
+class _CrmQuery:
+    """What reading a window at once and reading it as a stream share."""
+
     def __init__(self, source: "CrmQuerySource", schema: T.StructType):
         self.source = source
         self.schema = schema
         opts = source.options
         self.spec = SPECS_BY_ENTITY[opts["entity"]]
-        self.since = dt.datetime.fromisoformat(opts["since"].replace("Z", "+00:00"))
-        self.until = dt.datetime.fromisoformat(opts["until"].replace("Z", "+00:00"))
+        self.since = _time(opts["since"])
+        self.until = _time(opts["until"]) if "until" in opts else None
         self.slices = int(opts.get("slices", "1"))
         self.api_version = opts.get("api_version", "v59.0")
         self.retries = int(opts.get("retries", "3"))
 
-    def partitions(self) -> list[InputPartition]:
-        return [TimeSlice(lo, hi) for lo, hi in time_slices(self.since, self.until, self.slices)]
+    def window(self, since: dt.datetime, until: dt.datetime) -> list[InputPartition]:
+        return [TimeSlice(lo, hi, until) for lo, hi in time_slices(since, until, self.slices)]
 
     def _fetch(self, fetcher, path: str) -> dict:
-        for attempt in range(self.retries + 1):
-            status, body = fetcher.get(path)
-            reply = json.loads(body)
-            if isinstance(reply, list):
-                first = reply[0] if reply else {}
-                code = first.get("errorCode", f"HTTP_{status}")
-                if code in RETRYABLE_CODES and attempt < self.retries:
-                    time.sleep(2**attempt)
-                    continue
-                raise CrmQueryError(code, first.get("message", ""))
-            if status != 200:
-                raise CrmQueryError(f"HTTP_{status}", body[:200])
-            return reply
-        raise CrmQueryError("RETRIES_EXHAUSTED", path)
+        for attempt in range(self.retries):
+            try:
+                return _reply(fetcher, path)
+            except CrmQueryError as err:
+                if err.code not in RETRYABLE_CODES:
+                    raise
+                time.sleep(2**attempt)
+        return _reply(fetcher, path)
 
     def read(self, partition: TimeSlice) -> Iterator[tuple]:
         fetcher = self.source.fetcher()
@@ -185,7 +214,7 @@ class CrmQueryReader(DataSourceReader):
             page = self._fetch(fetcher, path)
             records = page.get("records") or []
             for record in records:
-                yield tuple(_value(record, f) for f in self.schema.fields)
+                yield (*(_value(record, f) for f in self.schema.fields[:-1]), partition.end)
             count, total = count + len(records), max(total, page.get("totalSize") or 0)
             done, path = page.get("done", True), page.get("nextRecordsUrl")
             if not done and not path:
@@ -196,6 +225,23 @@ class CrmQueryReader(DataSourceReader):
             raise CrmQueryError("INCOMPLETE_REPLY", f"{count} of {total} records were sent")
 
 
+class CrmQueryReader(_CrmQuery, DataSourceReader):
+    def partitions(self) -> list[InputPartition]:
+        return self.window(self.since, self.until)
+
+
+class CrmQueryStream(_CrmQuery, DataSourceStreamReader):
+    def initialOffset(self) -> dict:
+        return {"until": _iso(self.since)}
+
+    def latestOffset(self) -> dict:
+        return {"until": _iso(self.until or dt.datetime.now(dt.timezone.utc))}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        since, until = _time(start["until"]), _time(end["until"])
+        return self.window(since, until) if since < until else []
+
+
 class CrmQuerySource(DataSource):
     """Records changed in a window, read from the CRM's query API."""
 
@@ -209,6 +255,9 @@ class CrmQuerySource(DataSource):
     def reader(self, schema: T.StructType) -> DataSourceReader:
         return CrmQueryReader(self, schema)
 
+    def streamReader(self, schema: T.StructType) -> DataSourceStreamReader:
+        return CrmQueryStream(self, schema)
+
     def fetcher(self):
         if "replay_file" in self.options:
             return ReplayFetcher(self.options["replay_file"])

@@ -105,3 +105,27 @@ def test_missing_records_fail_the_read(tmp_path, last):
     reader = source.reader(source.schema())
     with pytest.raises(CrmQueryError, match="INCOMPLETE_REPLY"):
         list(reader.read(reader.partitions()[0]))
+
+
+def test_requests_are_repeated_while_the_api_is_busy(monkeypatch):
+    # Made-up replies: a lost connection, a busy server with a page of HTML, then the records.
+    replies = [TimeoutError("timed out"), (503, "<html>busy</html>"), (200, json.dumps({"done": True, "records": [{"Id": "a"}]}))]
+
+    class Busy:
+        def get(self, path):
+            reply = replies.pop(0)
+            if isinstance(reply, Exception):
+                raise reply
+            return reply
+
+    class Source(CrmQuerySource):
+        def fetcher(self):
+            return Busy()
+
+    monkeypatch.setattr("time.sleep", lambda seconds: None)
+    source = Source({"entity": "organisation", "since": "2024-01-01T00:00:00Z", "until": "2024-01-02T00:00:00Z"})
+    reader = source.reader(source.schema())
+    assert [row[0] for row in reader.read(reader.partitions()[0])] == ["a"]
+    replies[:] = [(200, "not JSON")]
+    with pytest.raises(CrmQueryError, match="NOT_JSON"):
+        list(reader.read(reader.partitions()[0]))

@@ -11,8 +11,10 @@ import pytest
 from syncweave.jobs import api_sync, owners, repairs
 from syncweave.jobs.runs import sync_context
 from syncweave.plans import runs
+from syncweave.sources.crm_api import query_path, time_slices
 from syncweave.sources.files import list_files
 from syncweave.spec import DOMAIN, DOMAIN_OWNER, FULL_REFRESH_SINCE, ORGANISATION, TABLE_SCHEMAS
+from syncweave.streaming.crm import sync_from_crm
 from tests.compare import assert_same, duck, spark_rows
 
 CASES = [(owners.domain_owner_sync, owners.DOMAIN_OWNER_SYNC_SQL), (api_sync.api_reply_sync, api_sync.API_REPLY_SYNC_SQL)]
@@ -116,3 +118,36 @@ def test_only_complete_query_runs_are_applied(spark, tables, scratch_dir):
     assert {r.object_id: r.salesforce_id for r in ctx.target("xref").where("salesforce_id IS NOT NULL").collect()} == {
         "1": "A1", "2": "E9", "3": "A3", " 02 ": "E2", "x": "none"
     }
+
+
+def test_a_stopped_stream_from_the_crm_goes_on_where_its_last_commit_ended(spark, tables, tmp_path, scratch_dir):
+    # Made-up replies for two windows; a query for any other window gets an error.
+    first, second = T0, T0 + dt.timedelta(hours=1)
+    windows = [(FULL_REFRESH_SINCE, first, {"Id": "001A", "external_id__c": "7"}), (first, second, {"Id": "001B", "external_id__c": "8"})]
+    replies = {}
+    for since, until, record in windows:
+        (bounds,) = time_slices(since, until, 1)
+        replies[query_path(ORGANISATION, *bounds)] = [200, json.dumps({"totalSize": 1, "done": True, "records": [record]})]
+    (tmp_path / "replies.json").write_text(json.dumps(replies))
+
+    def sync(until, **hooks):
+        ctx = sync_context(spark, tables, scratch_dir)
+        sync_from_crm(ctx, ORGANISATION, {"until": until.isoformat(), "replay_file": str(tmp_path / "replies.json")}, **hooks)
+
+    def state():
+        ctx = sync_context(spark, tables, scratch_dir)
+        linked = {r.id: r.salesforce_id for r in ctx.target("organisation").where("salesforce_id IS NOT NULL").collect()}
+        return linked, runs.checkpoint_times(ctx).get(ORGANISATION.entity), len(ctx.store.commit_records())
+
+    def stop():
+        raise runs.RunInterrupted("stopped before the commit")
+
+    with pytest.raises(Exception, match="stopped before the commit"):
+        sync(first, before_commit=stop)
+    assert state() == ({}, None, 0)
+    sync(first)
+    assert state() == ({7: "001A"}, first, 1)
+    sync(second)
+    assert state() == ({7: "001A", 8: "001B"}, second, 2)
+    sync(second)
+    assert state() == ({7: "001A", 8: "001B"}, second, 2)
