@@ -20,8 +20,9 @@ from syncweave.operators import change_set as cs
 from syncweave.plans import runs
 from syncweave.plans.changes import change_set
 from syncweave.session import ensure_utc, new_workspace
-from syncweave.sources.files import read_csv, write_csv, write_json_pages
+from syncweave.sources.files import read_csv, write_json_pages
 from syncweave.sources.local import local_rows
+from syncweave.sources.store import new_run_id
 from syncweave.spec import DEFAULT_NOW, DOMAIN, FULL_REFRESH_SINCE, LIVE_SPECS, ORGANISATION, ORPHAN_ORGANISATION
 
 LIVE_ENTITIES = tuple(s.entity for s in LIVE_SPECS)
@@ -86,12 +87,15 @@ def orphan_extract(
     )
 
 
-def csv_landing(spark: SparkSession, folder: str, since: dt.datetime | str = FULL_REFRESH_SINCE) -> DataFrame:
-    """Land the account change set as CSV and read it back with its declared schema."""
-    ensure_utc(spark)
-    path = new_workspace(spark, "csv") + "/" + ORGANISATION.entity
-    write_csv(change_set(spark, folder, ORGANISATION, as_utc(since)), path)
-    return read_csv(spark, path, cs.change_set_schema(ORGANISATION))
+def csv_landing(
+    spark: SparkSession, folder: str, since: dt.datetime | str = FULL_REFRESH_SINCE, store_root: str | None = None
+) -> DataFrame:
+    """Land every entity's change set and the lookup as CSV; read the account
+    change set back with its declared schema."""
+    ctx = sync_context(spark, folder, store_root)
+    frames = [(spec, change_set(spark, folder, spec, as_utc(since))) for spec in LIVE_SPECS]
+    run = runs.land(ctx, new_run_id(), DEFAULT_NOW, {}, frames)
+    return read_csv(spark, ctx.store.landing_path(run.run_id, ORGANISATION.entity), cs.change_set_schema(ORGANISATION))
 
 
 _PAGE_SCHEMA = T.StructType(

@@ -8,6 +8,7 @@ import pytest
 
 from syncweave.jobs import records as rec
 from syncweave.jobs import runs as r
+from syncweave.spec import LOOKUP_SCHEMA
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -57,3 +58,13 @@ def test_run_report_counts_the_quarantined_rows(spark, data_dir):
     assert set(got.failed_checks) == failed
     assert set(got.tables) == {"organisation", "domain", "xref", "checkpoint"}
 
+
+
+def test_csv_landing_writes_every_entity_and_the_lookup(spark, data_dir, scratch_dir):
+    rows = r.csv_landing(spark, os.path.join(data_dir, "sf0.001"), store_root=scratch_dir)
+    (run,) = os.listdir(os.path.join(scratch_dir, "landing"))
+    landed = os.path.join(scratch_dir, "landing", run)
+    assert {"organisation", "domainRelation", "lookup"} <= set(os.listdir(landed))
+    lookup = spark.read.schema(LOOKUP_SCHEMA).option("header", True).csv(os.path.join(landed, "lookup"))
+    assert {row.model for row in lookup.select("model").distinct().collect()} == {"organisation", "domain"}
+    assert rows.count() > 0
