@@ -5,10 +5,11 @@ for every step of a rising scale up to c, and its count is read back by asking
 for one step after another until the answer is no.  Wrong answers are rare and
 only ever make a count too high.
 
-The model grows with the corpus, so no worker holds all of it.  Texts are dealt
-into batches and n-grams into parts.  Every batch asks every part once for each
-of its distinct n-grams, and says how often it has them itself; from that the
-part builds its filter, and then it answers.
+The model is a table with one row for each part: the filter of the word pairs
+that fall to it, and exact counts of its words.  It grows with the corpus, can
+be written and read like any table, and scores any texts.  A small model is
+broadcast.  A large one stays where it is: batches of texts ask its parts for
+their distinct n-grams, and only where they have some.
 
 The probability of a word mixes its count after the word before it with its
 own count.  How much either counts is averaged over several mixtures for every
@@ -18,6 +19,7 @@ document, so copied and new text are both scored well.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +28,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from syncweave.llm.common import WORD, lower_ascii, read_parquet, remainder, whole_text
+from syncweave.llm.common import WORD, lower_ascii, read_parquet, remainder, saved, whole_text
 
 FOLDS, HELD_OUT = 7, 2
 # Each batch has about so much text, and each part of the model the n-grams of as much.
 PIECE_BYTES = 1 << 23
-PROBES = 4
-# Keeps wrong answers near 2 in 10,000.
+# So many tokens are counted at once.
+COUNTED_TOKENS = 1 << 21
+# Every Python worker holds a broadcast model, so only one up to this size is sent.
+BROADCAST_BYTES = 1 << 25
+PROBES = 6
+# With so many probes, this keeps wrong answers near 3 in 100,000.
 BITS_PER_ENTRY = 32
 # The steps at which a count is recorded, each about 1.4 times the last: 1, 2, 2, 3, 4, 6, 8, 12, 16, ...
 SCALE = [math.ceil(2 ** (i / 2) - 1e-6) for i in range(100)]
@@ -132,52 +138,96 @@ def _by_part(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.
     return distinct[order], np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64)), place[at]
 
 
-def _asking(parts: int):
-    """For a batch, a row for each part: n-grams and how often the training texts of the batch have them."""
+def _within_part(pairs: np.ndarray, parts: int) -> np.ndarray:
+    """32 bits that tell the word pairs of a part from each other about as well as its filter does."""
+    return (pairs.view(np.uint64) // np.uint64(parts)).astype(np.uint32)
 
-    def ask(rows: pa.Table) -> pa.Table:
-        batch = _Batch(rows)
-        learnt = np.repeat(pc.fill_null(rows["training"], False).to_numpy(), batch.sizes)
-        columns = [pa.array(np.full(parts, rows["batch"][0].as_py())), pa.array(np.arange(parts))]
-        for grams in (batch.words, batch.pairs):
+
+def _wide(pairs: np.ndarray) -> np.ndarray:
+    """The 32 bits of each pair spread over 64, as filters take them."""
+    return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+
+
+def _used(columns: dict) -> pa.Table:
+    """The rows of the parts that have any n-grams."""
+    table = pa.table(columns)
+    return table.filter(pc.greater(pc.add(pc.binary_length(table["words"]), pc.binary_length(table["pairs"])), 0))
+
+
+def _counting(parts: int):
+    """Count the n-grams of many texts at once: a row for each part that has some of them."""
+
+    def counted(rows: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        batch = _Batch(pa.Table.from_batches(rows))
+        columns = {"part": pa.array(np.arange(parts))}
+        for name, grams in (("word", batch.words), ("pair", batch.pairs)):
             distinct, bounds, place = _by_part(grams, parts)
-            times = np.bincount(place[learnt], minlength=len(distinct)).astype(np.uint32)
-            columns += [_packed(distinct, bounds), _packed(times, bounds)]
-        return pa.table(columns, names=["batch", "part", "words", "word_times", "pairs", "pair_times"])
+            times = np.bincount(place, minlength=len(distinct)).astype(np.uint32)
+            sent = distinct if name == "word" else _within_part(distinct, parts)
+            columns |= {f"{name}s": _packed(sent, bounds), f"{name}_times": _packed(times, bounds)}
+        return _used(columns).to_batches()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
+        for rows in batches:
+            if rows.num_rows:
+                waiting.append(rows)
+                held += pc.sum(pc.list_value_length(rows["tokens"])).as_py()
+            if held >= COUNTED_TOKENS:
+                yield from counted(waiting)
+                waiting, held = [], 0
+        if waiting:
+            yield from counted(waiting)
+
+    return count
+
+
+def _summed(grams: np.ndarray, times: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, in order, and their counts."""
+    distinct, at = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(at, _unpacked(times, np.uint32), len(distinct)).astype(np.int64)
 
-    return ask
 
+def _learning(parts: int):
+    """Make one part of the model from what was counted for it."""
 
-def _summed(grams: pa.ChunkedArray, times: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams of all batches, their counts, and where each batch's n-grams are."""
-    distinct, at = np.unique(_unpacked(grams, np.int64), return_inverse=True)
-    return distinct, np.bincount(at, _unpacked(times, np.uint32), len(distinct)).astype(np.int64), at
+    def learn(counted: pa.Table) -> pa.Table:
+        words, times = _summed(_unpacked(counted["words"], np.int64), counted["word_times"])
+        pairs, pair_times = _summed(_unpacked(counted["pairs"], np.uint32), counted["pair_times"])
+        row = {"part": counted["part"][0].as_py(), "parts": parts, "words": words.tobytes(), "word_times": times.tobytes()}
+        row |= {"pairs": build_filter(_wide(pairs), pair_times).tobytes(), "learnt": int(times.sum()), "distinct": len(words)}
+        return pa.Table.from_pylist([row])
 
+    return learn
 
-def _answer(asked: pa.Table) -> pa.Table:
-    """What one part of the model tells each batch: exact counts of words, recorded steps of pairs, and its totals."""
-    _, times, at = _summed(asked["words"], asked["word_times"])
-    pairs, pair_times, pair_at = _summed(asked["pairs"], asked["pair_times"])
-    steps = _read_steps(build_filter(pairs[pair_times > 0], pair_times[pair_times > 0]), pairs)
-    return pa.table(
-        {
-            "batch": asked["batch"],
-            "part": asked["part"],
-            "times": _packed(times[at], _bounds(asked["words"], np.int64)),
-            "steps": _packed(steps[pair_at], _bounds(asked["pairs"], np.int64)),
-            "learnt": pa.array(np.full(len(asked), times.sum())),
-            "distinct": pa.array(np.full(len(asked), (times > 0).sum())),
-        }
+
+def fit(documents: DataFrame, text: str = "text") -> DataFrame:
+    """The model of all given texts, a null one counting as empty, as a table.
+
+    Write it anywhere as Parquet and read it again to score other texts.
+    """
+    size = documents.agg(F.sum(F.octet_length(whole_text(text)))).first()[0] or 0
+    parts = math.ceil((size + 1) / PIECE_BYTES)
+    counted = documents.select(tokens(whole_text(text)).alias("tokens")).mapInArrow(
+        _counting(parts), "part long, words binary, word_times binary, pairs binary, pair_times binary"
     )
+    model = "part long, parts long, words binary, word_times binary, pairs binary, learnt long, distinct long"
+    return saved(counted.groupBy("part").applyInArrow(_learning(parts), model), "language-model")
 
 
-def _score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-    """Score a batch of texts from the answers of all parts."""
-    batch, answers = _Batch(rows), answers.sort_by("part")
-    learnt, distinct = pc.sum(answers["learnt"]).as_py(), pc.sum(answers["distinct"]).as_py()
-    own = _unpacked(answers["times"], np.int64)[_by_part(batch.words, len(answers))[2]]
-    after = _counts(_unpacked(answers["steps"], np.uint8))[_by_part(batch.pairs, len(answers))[2]]
-    before = batch.before(own)
+def _look_up(part: dict | None, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exact counts of words and recorded steps of pairs in one part of the model, which may have nothing."""
+    if part is None:
+        return np.zeros(len(words), np.int64), np.zeros(len(pairs), np.uint8)
+    known, times = np.frombuffer(part["words"], np.int64), np.frombuffer(part["word_times"], np.int64)
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    found = np.where(known[at] == words, times[at], 0) if len(known) else np.zeros(len(words), np.int64)
+    return found, _read_steps(np.frombuffer(part["pairs"], np.uint8), _wide(pairs))
+
+
+def _scores(rows: pa.Table, batch: _Batch, own: np.ndarray, steps: np.ndarray, learnt: int, distinct: int) -> pa.Table:
+    """Score a batch of texts from the count of each word and the recorded steps of each pair."""
+    after, before = _counts(steps), batch.before(own)
     alone = (own + 1) / (learnt + distinct + 1)
     follows = np.minimum(after, before) / np.maximum(before, 1)
     logs = []
@@ -188,7 +238,6 @@ def _score(rows: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table(
         {
             "id": rows["id"],
-            "held_out": pc.invert(rows["training"]),
             "n_tokens": pa.array(batch.sizes, pa.int64()),
             "n_known": pa.array(np.add.reduceat((own > 0).astype(np.int64), batch.starts)),
             "train_tokens": pa.array(np.full(len(rows), learnt)),
@@ -198,30 +247,93 @@ def _score(rows: pa.Table, answers: pa.Table) -> pa.Table:
     )
 
 
-def score_documents(documents: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Learn from the rows where ``training`` holds and score all rows.
+def _with_whole_model(texts: DataFrame, model: DataFrame, parts: int, totals: tuple[int, int], schema: T.StructType) -> DataFrame:
+    """Score texts where they are, with the model broadcast."""
+    sent = texts.sparkSession.sparkContext.broadcast({row.part: row.asDict() for row in model.collect()})
 
-    Returns id, held_out, n_tokens, n_known, train_tokens, base_score and score,
-    one row per document, repeated rows too.  A null text counts as empty and
-    has the end as its only token.  The base is the sum over tokens of
-    log10((count + 1) / (all tokens + distinct tokens + 1)), from exact counts.
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(lambda rows: pa.Table.from_batches([rows]), batches):
+            if not len(rows):
+                continue
+            batch = _Batch(rows)
+            words, word_bounds, word_at = _by_part(batch.words, parts)
+            pairs, pair_bounds, pair_at = _by_part(batch.pairs, parts)
+            of_part = [np.split(words, word_bounds[1:-1]), np.split(_within_part(pairs, parts), pair_bounds[1:-1])]
+            found = [_look_up(sent.value.get(part), *grams) for part, grams in enumerate(zip(*of_part, strict=True))]
+            own, steps = (np.concatenate(answers) for answers in zip(*found, strict=True))
+            yield from _scores(rows, batch, own[word_at], steps[pair_at], *totals).to_batches()
+
+    return texts.select("id", tokens(F.col("text")).alias("tokens")).mapInArrow(score, schema)
+
+
+def _asking_parts(texts: DataFrame, model: DataFrame, parts: int, totals: tuple[int, int], schema: T.StructType) -> DataFrame:
+    """Score batches of texts by what the parts of the model answer them.
+
+    A batch sends a row only to parts that it has n-grams for, so there are
+    never more rows than n-grams.  With many texts for the size of the model,
+    several copies of each part share the batches.
     """
-    size = documents.agg(F.sum(F.octet_length(whole_text(text)))).first()[0] or 0
-    pieces = math.ceil((size + 1) / PIECE_BYTES)
-    read = documents.select(F.col(key).alias("id"), training.alias("training"), whole_text(text).alias("text"))
-    dealt = read.withColumn("batch", F.pmod(F.xxhash64("id", "text"), F.lit(pieces))).repartition("batch")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    batches = math.ceil((size + 1) / PIECE_BYTES)
+    copies = math.ceil(batches / parts)
+    dealt = texts.withColumn("batch", F.pmod(F.xxhash64("id", "text"), F.lit(batches))).repartition("batch")
     # Only now, as texts are smaller to send than their tokens.
-    texts = dealt.select("batch", "id", "training", tokens(F.col("text")).alias("tokens"))
-    asked = texts.groupBy("batch").applyInArrow(
-        _asking(pieces), "batch long, part long, words binary, word_times binary, pairs binary, pair_times binary"
-    )
-    answers = asked.groupBy("part").applyInArrow(
-        _answer, "batch long, part long, times binary, steps binary, learnt long, distinct long"
+    dealt = dealt.select("batch", "id", tokens(F.col("text")).alias("tokens"))
+
+    def ask(rows: pa.Table) -> pa.Table:
+        batch, number = _Batch(rows), rows["batch"][0].as_py()
+        words, word_bounds, _ = _by_part(batch.words, parts)
+        pairs, pair_bounds, _ = _by_part(batch.pairs, parts)
+        columns = {"batch": pa.array(np.full(parts, number)), "part": pa.array(np.arange(parts)), "copy": pa.array(np.full(parts, number % copies))}
+        return _used(columns | {"words": _packed(words, word_bounds), "pairs": _packed(_within_part(pairs, parts), pair_bounds)})
+
+    def answer(asked: pa.Table, learnt: pa.Table) -> pa.Table:
+        part = learnt.to_pylist()[0] if len(learnt) else None
+        times, steps = _look_up(part, _unpacked(asked["words"], np.int64), _unpacked(asked["pairs"], np.uint32))
+        columns = {"times": _packed(times, _bounds(asked["words"], np.int64)), "steps": _packed(steps, _bounds(asked["pairs"], np.uint32))}
+        return pa.table({"batch": asked["batch"], "part": asked["part"], **columns})
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        batch, answers = _Batch(rows), answers.sort_by("part")
+        own = _unpacked(answers["times"], np.int64)[_by_part(batch.words, parts)[2]]
+        steps = _unpacked(answers["steps"], np.uint8)[_by_part(batch.pairs, parts)[2]]
+        return _scores(rows, batch, own, steps, *totals)
+
+    asked = dealt.groupBy("batch").applyInArrow(ask, "batch long, part long, copy long, words binary, pairs binary")
+    copied = model.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
+    answers = asked.groupBy("part", "copy").cogroup(copied.groupBy("part", "copy")).applyInArrow(
+        answer, "batch long, part long, times binary, steps binary"
     )
-    kinds = {"held_out": T.BooleanType(), "n_tokens": T.LongType(), "n_known": T.LongType(), "train_tokens": T.LongType()}
+    return dealt.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score, schema)
+
+
+def score(documents: DataFrame, model: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Score all texts with a model that ``fit`` made, from these texts or others.
+
+    Returns id, n_tokens, n_known, train_tokens, base_score and score, one row
+    per document, repeated rows too.  A null text counts as empty and has the
+    end as its only token.  The base is the sum over tokens of
+    log10((count + 1) / (all tokens + distinct tokens + 1)), from exact counts.
+    """
+    size = sum(F.octet_length(name).cast("long") for name in ("words", "word_times", "pairs"))
+    parts, learnt, distinct, size = model.agg(F.max("parts"), F.sum("learnt"), F.sum("distinct"), F.sum(size)).first()
+    texts = documents.select(F.col(key).alias("id"), whole_text(text).alias("text"))
+    kinds = {"n_tokens": T.LongType(), "n_known": T.LongType(), "train_tokens": T.LongType()}
     kinds |= {"base_score": T.DoubleType(), "score": T.DoubleType()}
-    schema = T.StructType([read.schema["id"], *(T.StructField(name, kind) for name, kind in kinds.items())])
-    return texts.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(_score, schema)
+    schema = T.StructType([texts.schema["id"], *(T.StructField(name, kind) for name, kind in kinds.items())])
+    scored = _with_whole_model if (size or 0) <= BROADCAST_BYTES else _asking_parts
+    return scored(texts, model, parts or 1, (learnt or 0, distinct or 0), schema)
+
+
+def score_documents(documents: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Learn from the rows where ``training`` holds and score all rows, as ``score`` does.
+
+    ``held_out`` tells the rows that the model has not learnt from.
+    """
+    learnt_from = F.coalesce(training, F.lit(False))
+    read = documents.select(F.struct(F.col(key).alias("id"), (~learnt_from).alias("held_out")).alias("row"), F.col(text).alias("text"))
+    scored = score(read, fit(documents.where(learnt_from), text), "row")
+    return scored.select("id.id", "id.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

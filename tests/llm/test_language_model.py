@@ -52,9 +52,11 @@ def test_pairs_seen_once_count_however_many_there_are(spark, monkeypatch):
         assert row.score == pytest.approx(math.log10(sum(chances) / len(chances)) - len(pairs) * math.log10(300), abs=0.5)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 25, 0])
 @pytest.mark.parametrize("piece_bytes", [1 << 23, 500])
-def test_base_score_and_counts(spark, monkeypatch, piece_bytes):
+def test_base_score_and_counts(spark, monkeypatch, piece_bytes, broadcast_bytes):
     monkeypatch.setattr(language_model, "PIECE_BYTES", piece_bytes)
+    monkeypatch.setattr(language_model, "BROADCAST_BYTES", broadcast_bytes)
     # Made-up texts with nulls, blanks, repeated rows and words that only one side has.
     texts = ["the cat sat", "The CAT  ran", None, "", "é É the", "new words", "the the the cat", "the cat sat", "x " * 5000]
     rows = [(i, t, i not in (5, 7), "x") for i, t in enumerate(texts)] + [(0, "the cat sat", True, "x")]
@@ -79,6 +81,28 @@ def test_held_out_texts_score_above_the_base(spark, data_dir):
     assert score > base
 
 
+def test_saved_model_scores_other_texts_alike_broadcast_or_not(spark, monkeypatch, tmp_path):
+    # Made-up texts; the others are ten times as many, so copies of each part share them.
+    draw = np.random.default_rng(6)
+    made_up = lambda n: [(i, " ".join(f"w{w}" for w in draw.integers(0, 500, 80))) for i in range(n)]
+    monkeypatch.setattr(language_model, "PIECE_BYTES", 2_000)
+    learnt, others = (spark.createDataFrame(made_up(n), "doc_id long, text string") for n in (40, 400))
+    language_model.fit(learnt).write.parquet(f"{tmp_path}/model")
+    model = spark.read.parquet(f"{tmp_path}/model")
+    scores = []
+    for limit in (1 << 25, 0):
+        monkeypatch.setattr(language_model, "BROADCAST_BYTES", limit)
+        scores.append(sorted(language_model.score(others, model).collect()))
+    assert len(scores[0]) == 400 and scores[0] == scores[1]
+    assert scores[0][0].train_tokens == 40 * 81
+
+
+def test_nothing_learnt(spark):
+    documents = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    row = language_model.score_documents(documents, F.lit(False)).first()
+    assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (True, 3, 0, 0, 0.0)
+
+
 def test_no_documents(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.score_documents(documents, F.lit(True)).collect() == []
