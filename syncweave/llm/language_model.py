@@ -37,11 +37,11 @@ PIECE_BYTES = 1 << 23
 COUNTED_TOKENS = 1 << 21
 # Every Python worker holds a broadcast model, so only one up to this size is sent.
 BROADCAST_BYTES = 1 << 25
-PROBES = 6
-# With so many probes, this keeps wrong answers near 3 in 100,000.
-BITS_PER_ENTRY = 32
-# The steps at which a count is recorded, each about 1.4 times the last: 1, 2, 2, 3, 4, 6, 8, 12, 16, ...
-SCALE = [math.ceil(2 ** (i / 2) - 1e-6) for i in range(100)]
+PROBES = 10
+# With so many probes, this keeps wrong answers near 1 in 10,000.
+BITS_PER_ENTRY = 20
+# The steps at which a count is recorded, each about 1.4 times the last: 1, 2, 3, 4, 6, 8, 12, 16, ...
+SCALE = sorted({math.ceil(2 ** (i / 2) - 1e-6) for i in range(100)})
 MIXTURES = (0.0, 0.1, 0.5, 0.9)
 
 
@@ -56,11 +56,12 @@ def _mixed(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ (numbers >> np.uint64(29))
 
 
-def _places(grams: np.ndarray, step: int, size: int) -> np.ndarray:
-    """The bits of each n-gram for one step: (n, PROBES)."""
+def _places(grams: np.ndarray, step: int, size: int) -> Iterator[np.ndarray]:
+    """The bit of each n-gram for one step, probe by probe."""
     mixed = _mixed(grams.view(np.uint64) ^ np.uint64(step * 0x9E3779B97F4A7C15 % 2**64))
     stride = (mixed >> np.uint64(32)) | np.uint64(1)
-    return ((mixed[:, None] + stride[:, None] * np.arange(PROBES, dtype=np.uint64)) % np.uint64(size)).astype(np.int64)
+    for probe in range(PROBES):
+        yield ((mixed + stride * np.uint64(probe)) % np.uint64(size)).astype(np.int64)
 
 
 def build_filter(grams: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -72,7 +73,8 @@ def build_filter(grams: np.ndarray, times: np.ndarray) -> np.ndarray:
         if not held.any():
             break
         grams, times = grams[held], times[held]
-        bits[_places(grams, number, len(bits)).ravel()] = True
+        for places in _places(grams, number, len(bits)):
+            bits[places] = True
     return np.packbits(bits)
 
 
@@ -80,8 +82,10 @@ def _read_steps(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
     """How many steps are recorded of each n-gram."""
     found, open_ = np.zeros(len(grams), np.uint8), np.arange(len(grams))
     for number in range(len(SCALE)):
-        places = _places(grams[open_], number, 8 * len(table))
-        open_ = open_[((table[places >> 3] >> (7 - (places & 7))) & 1).all(axis=1)]
+        held = np.ones(len(open_), np.int64)
+        for places in _places(grams[open_], number, 8 * len(table)):
+            held &= table[places >> 3] >> (7 - (places & 7))
+        open_ = open_[held == 1]
         if not len(open_):
             break
         found[open_] = number + 1
