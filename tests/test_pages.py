@@ -15,6 +15,7 @@ CASES = [
     (p.page_totals_check, p.PAGE_TOTALS_CHECK_SQL),
     (p.paged_extract, p.PAGED_EXTRACT_SQL),
     (p.paged_source_scan, p.PAGED_SOURCE_SCAN_SQL),
+    (p.unfetched_windows, p.UNFETCHED_WINDOWS_SQL),
 ]
 
 
