@@ -31,10 +31,10 @@ from pyspark.sql import types as T
 from syncweave.llm.common import WORD, lower_ascii, read_parquet, remainder, saved, whole_text
 
 FOLDS, HELD_OUT = 7, 2
-# Each batch has about so much text, and each part of the model the n-grams of as much.
+# Each part of the model has the n-grams of about so much text, and each batch of texts to score is twice as much.
 PIECE_BYTES = 1 << 23
 # So many tokens are counted at once.
-COUNTED_TOKENS = 1 << 21
+COUNTED_TOKENS = 1 << 22
 # Every Python worker holds a broadcast model, so only one up to this size is sent.
 BROADCAST_BYTES = 1 << 25
 PROBES = 10
@@ -278,7 +278,7 @@ def _asking_parts(texts: DataFrame, model: DataFrame, parts: int, totals: tuple[
     several copies of each part share the batches.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    batches = math.ceil((size + 1) / PIECE_BYTES)
+    batches = math.ceil((size + 1) / (2 * PIECE_BYTES))
     copies = math.ceil(batches / parts)
     dealt = texts.withColumn("batch", F.pmod(F.xxhash64("id", "text"), F.lit(batches))).repartition("batch")
     # Only now, as texts are smaller to send than their tokens.
