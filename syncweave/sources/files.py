@@ -95,7 +95,8 @@ def write_json_pages(df: DataFrame, path: str, page_size: int, order_cols: list[
     from syncweave.operators.merge import assign_dense_ids
 
     numbered = assign_dense_ids(df, ["entity"] + order_cols, 0, id_col="_n")
-    firsts = numbered.groupBy("entity").agg(F.min("_n").alias("_first"))
+    # One row per entity.  Broadcast, as a shuffle by entity would send each entity's rows to one task.
+    firsts = F.broadcast(numbered.groupBy("entity").agg(F.min("_n").alias("_first")))
     paged = numbered.join(firsts, "entity").withColumn(
         "page", (F.floor((F.col("_n") - F.col("_first")) / F.lit(page_size)) + 1).cast("int")
     )

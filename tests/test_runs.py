@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from syncweave.jobs import records as rec
 from syncweave.jobs import runs as r
+from syncweave.sources.files import write_json_pages
 from syncweave.spec import LOOKUP_SCHEMA
 from tests.compare import assert_same, duck
 
@@ -68,3 +70,18 @@ def test_csv_landing_writes_every_entity_and_the_lookup(spark, data_dir, scratch
     lookup = spark.read.schema(LOOKUP_SCHEMA).option("header", True).csv(os.path.join(landed, "lookup"))
     assert {row.model for row in lookup.select("model").distinct().collect()} == {"organisation", "domain"}
     assert rows.count() > 0
+
+
+def test_no_task_gets_all_pages_of_an_entity(spark, scratch_dir):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        rows = spark.range(400).select(F.lit("organisation").alias("entity"), F.col("id").cast("string").alias("salesforce_id"))
+        pages = write_json_pages(rows, f"{scratch_dir}/pages", 50, ["salesforce_id"], "r1")
+        assert {row["count"] for row in pages.groupBy("page").count().collect()} == {50}
+        assert pages.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
