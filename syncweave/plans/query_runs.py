@@ -11,28 +11,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from syncweave.functions.pages import RECORD_SCHEMA
 from syncweave.functions.timefmt import epoch_text
 from syncweave.operators import page_chain as pc
-from syncweave.session import reliable_checkpoint
+from syncweave.session import new_workspace, reliable_checkpoint
+from syncweave.sources.files import write_json_folders
 from syncweave.sources.store import RunStatsStore
 
-# Landed pages are folders entity=<entity>/run=<start in microseconds>/page=<number>.
-_PAGE_SCHEMA = T.StructType(
-    [
-        *RECORD_SCHEMA.fields,
-        T.StructField("entity", T.StringType()),
-        T.StructField("run", T.LongType()),
-        T.StructField("page", T.StringType()),
-    ]
-)
-
 
 @dataclass
 class QueryRuns:
-    """Summaries of all runs, and their records as landed: the fields of a
+    """Summaries of all runs, and the records that landed: the fields of a
     record, ``entity``, ``run_start`` and the ``page`` number."""
 
     summaries: DataFrame
@@ -54,7 +43,11 @@ def land_query_runs(replies: DataFrame, path: str, stats: RunStatsStore) -> Quer
     records lands none.  The totalSize of each run's first page is recorded as
     the run's statistics.
     """
-    pages = pc.landed_pages(replies)
+    spark = replies.sparkSession
+    # Parse the replies once; each later step reads only the fields it needs.
+    parsed = new_workspace(spark, "parsed-replies")
+    pc.landed_pages(replies).write.parquet(parsed)
+    pages = spark.read.parquet(parsed)
     reached = pages.join(reliable_checkpoint(pc.chain_positions(pages)), pc.RUN + ["file_key"])
     summaries = reliable_checkpoint(pc.run_summaries(pages, reached))
     stats.write(
@@ -64,10 +57,8 @@ def land_query_runs(replies: DataFrame, path: str, stats: RunStatsStore) -> Quer
     )
     # The chain ends at an error, so every page that is none comes before it.
     number = F.lpad((F.col("position") + 1).cast("string"), 6, "0").alias("page")
-    records = reached.where(~F.col("is_error")).select(
-        "entity", F.unix_micros("run_start").alias("run"), number, F.explode("page.records").alias("r")
-    )
-    partitions = ["entity", "run", "page"]
-    records.select("r.*", *partitions).repartition(*partitions).write.partitionBy(*partitions).json(path)
-    landed = replies.sparkSession.read.schema(_PAGE_SCHEMA).json(path)
-    return QueryRuns(summaries, landed.withColumn("run_start", F.timestamp_micros("run")).drop("run"))
+    results = reached.where(~F.col("is_error")).select(*pc.RUN, number, F.col("page.records").alias("records"))
+    # Pages are folders entity=<entity>/run=<start in microseconds>/page=<number>.
+    write_json_folders(results.select("entity", F.unix_micros("run_start").alias("run"), "page", "records"), "records", path)
+    records = results.select(*pc.RUN, "page", F.explode("records").alias("r"))
+    return QueryRuns(summaries, records.select("r.*", *pc.RUN, "page"))

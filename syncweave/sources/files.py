@@ -11,6 +11,12 @@ part files.
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,3 +120,48 @@ def write_json_pages(df: DataFrame, path: str, page_size: int, order_cols: list[
         .json(path)
     )
     return paged
+
+
+# Characters that the name of a partition folder holds as %XX.
+_ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+def write_json_folders(df: DataFrame, records: str, path: str) -> None:
+    """Land the array ``records`` of each row as a JSON file, one element a line.
+
+    The other columns tell the rows apart and name each file's folder, as in
+    ``partitionBy``.  An empty array lands nothing.
+    """
+    names = [c for c in df.columns if c != records]
+    full = df.where(F.size(records) > 0)
+    spark = df.sparkSession
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(target).toUri()
+    if target.getScheme() != "file":
+        rows = full.select(F.explode(records).alias("_r"), *names).select("_r.*", *names)
+        rows.repartition(*names).write.partitionBy(*names).json(path)
+        return
+
+    # On mounted disks Hadoop may start a process for each file and folder to set
+    # its permissions, which takes longer than the data.  So tasks write there directly.
+    root = target.getPath()
+
+    def folder_name(name: str, value: str | None) -> str:
+        shown = _ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", value) if value else "__HIVE_DEFAULT_PARTITION__"
+        return f"{name}={shown}"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, *values in zip(*(column.to_pylist() for column in batch.columns)):
+                folder = os.path.join(root, *map(folder_name, names, values))
+                os.makedirs(folder, exist_ok=True)
+                # Renamed when whole, so that a repeated task never leaves half a file.
+                part = os.path.join(folder, f".{uuid.uuid4().hex}")
+                with open(part, "w", encoding="utf-8", newline="") as out:
+                    out.write(text + "\n")
+                os.replace(part, os.path.join(folder, "part-00000.json"))
+            yield pa.RecordBatch.from_pydict({"files": pa.array([batch.num_rows], pa.int64())})
+
+    lines = F.array_join(F.transform(records, lambda r: F.coalesce(F.to_json(r), F.lit("{}"))), "\n")
+    texts = full.select(lines, *(F.col(name).cast("string") for name in names))
+    texts.mapInArrow(write, "files long").write.format("noop").mode("overwrite").save()
